@@ -8,8 +8,12 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tallyframe.plans import allocation, ledger, sales, subscriptions
 from tallyframe.plans.sql import available, reference_sql
+from tallyframe.sources import ingest
+from tallyframe.sources.tables import read_table
 
 from .compare import assert_same_rows, spark_rows
 from .conftest import data_dir, duck_for
@@ -20,12 +24,33 @@ RUNNERS = {
 }
 
 
+def _valid(checked, cols):
+    return checked.where(F.col("reason").isNull()).select(*cols)
+
+
+EXTRA = {
+    "clean_weekly_sales": lambda spark, base: sales.clean_weekly_sales(read_table(spark, base, "weekly_sales")),
+    "daily_type_totals": lambda spark, base: ledger.daily_type_totals(read_table(spark, base, "customer_transactions")),
+    "current_plan": lambda spark, base: subscriptions.current_plan(
+        read_table(spark, base, "subscriptions"), read_table(spark, base, "plans")
+    ),
+    "valid_subscriptions": lambda spark, base: _valid(
+        ingest.subscriptions_checked(read_table(spark, base, "subscriptions"), read_table(spark, base, "plans")),
+        ["customer_id", "plan_id", "plan_name", "start_date", "recorded_at"],
+    ),
+    "valid_transactions": lambda spark, base: _valid(
+        ingest.transactions_checked(read_table(spark, base, "customer_transactions")),
+        ["customer_id", "txn_date", "txn_type", "txn_amount", "recorded_at"],
+    ),
+    "valid_node_stays": lambda spark, base: _valid(
+        ingest.node_stays_checked(read_table(spark, base, "customer_nodes"), read_table(spark, base, "regions")),
+        ["customer_id", "region_id", "region_name", "node_id", "start_date", "end_date", "is_open"],
+    ),
+}
+
+
 def _runner(name):
-    if name == "clean_weekly_sales":
-        return lambda spark, base: sales.clean_weekly_sales(
-            __import__("tallyframe.sources.tables", fromlist=["read_table"]).read_table(spark, base, "weekly_sales")
-        )
-    return RUNNERS[name]
+    return EXTRA.get(name) or RUNNERS[name]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
