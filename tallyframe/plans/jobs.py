@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,24 @@ def stored_row_counts(spark: SparkSession, out_dir: str, names: list[str]) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
+# Reports written at the same time; each write is its own Spark job.
+CONCURRENT_WRITES = 4
+
+
 def _store_reports(out_dir: str, reports: dict[str, Callable[[], DataFrame]]) -> list[str]:
-    for name, build in reports.items():
+    """Write each report to ``out_dir/<name>``, several jobs at once.
+
+    The reports are independent, so submitting their jobs from a few threads
+    lets the scheduler fill the cores (or executors) that one small job
+    leaves idle between its stages.
+    """
+
+    def store(item: tuple[str, Callable[[], DataFrame]]) -> None:
+        name, build = item
         write_table(build(), posixpath.join(out_dir, name))
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        list(pool.map(store, reports.items()))
     return list(reports)
 
 
@@ -108,6 +124,7 @@ def bank_reports_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     regions = read_table(spark, base_dir, "regions")
     txns = read_table(spark, base_dir, "customer_transactions")
     balances_path = posixpath.join(out_dir, "monthly_closing_balances")
+    first = _store_reports(out_dir, {"monthly_closing_balances": lambda: ledger.monthly_closing_balances(txns)})
     reports = {
         "unique_nodes": lambda: allocation.unique_nodes(nodes),
         "nodes_per_region": lambda: allocation.nodes_per_region(nodes, regions),
@@ -117,10 +134,9 @@ def bank_reports_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
         "txn_type_totals": lambda: ledger.txn_type_totals(txns),
         "avg_deposits": lambda: ledger.avg_deposits(txns),
         "monthly_active_depositors": lambda: ledger.monthly_active_depositors(txns),
-        "monthly_closing_balances": lambda: ledger.monthly_closing_balances(txns),
         "balance_growth_share": lambda: ledger.balance_growth_share(spark.read.parquet(balances_path)),
     }
-    return stored_row_counts(spark, out_dir, _store_reports(out_dir, reports))
+    return stored_row_counts(spark, out_dir, first + _store_reports(out_dir, reports))
 
 
 def clean_weekly_sales_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

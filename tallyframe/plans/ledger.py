@@ -24,6 +24,10 @@ from tallyframe.operators.percentiles import rank_percentiles
 from tallyframe.sources.tables import read_table
 
 
+# Log2 of the register count of distinct-count sketches.
+HLL_LG_K = 16
+
+
 def txn_type_totals(txns: DataFrame) -> DataFrame:
     """Amount and row count per transaction type, case folded; other spellings stay apart."""
     return txns.groupBy(normalized_type("txn_type").alias("txn_type")).agg(
@@ -123,12 +127,11 @@ def monthly_balances_filled(txns: DataFrame) -> DataFrame:
     Each active month's balance is carried forward to the month ends before
     the customer's next active month (or the last month of the table).
     """
-    dated = _dated(txns)
-    last_m = dated.agg(F.last_day(F.max("txn_date"))).scalar()
+    last_m = _dated(txns).agg(F.last_day(F.max("txn_date"))).scalar()
     active = monthly_closing_balances(txns)
     w = Window.partitionBy("customer_id").orderBy("end_of_month")
-    spans = active.withColumn("_next", F.lead("end_of_month").over(w))
-    until = F.coalesce(F.date_sub(F.trunc(F.col("_next"), "month"), 1), last_m)
+    spans = active.withColumn("_next", F.lead("end_of_month").over(w)).withColumn("_last_m", last_m)
+    until = F.coalesce(F.date_sub(F.trunc(F.col("_next"), "month"), 1), F.col("_last_m"))
     filled = spans.select(
         "customer_id",
         "closing_balance",
@@ -203,21 +206,21 @@ def overdrawn_customers_by_month(balances: DataFrame) -> DataFrame:
     )
 
 
-def region_month_end_balances(balances: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+def region_month_end_balances(txns: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """Month-end balances summed per region of the stay covering each customer's month end.
 
     Each stay is expanded to the month ends it covers (stays are short, so
     mostly zero or one), which turns the interval lookup into an equi-join
-    on (customer, month end).  Open stays are cut at the last balance month.
+    on (customer, month end).  Open stays are cut at the ledger's last month.
     """
-    last_m = balances.agg(F.max("end_of_month")).scalar()
-    stays = nodes.select(
+    balances = monthly_closing_balances(txns)
+    last_m = _dated(txns).agg(F.last_day(F.max("txn_date"))).scalar()
+    capped_end = F.least(F.coalesce(F.col("end_date"), F.col("_last_m")), F.col("_last_m"))
+    stays = nodes.withColumn("_last_m", last_m).select(
         "customer_id",
         "region_id",
         "start_date",
-        F.explode(
-            months_covered(F.col("start_date"), F.least(F.coalesce("end_date", last_m), last_m))
-        ).alias("_m"),
+        F.explode(months_covered(F.col("start_date"), capped_end)).alias("_m"),
     ).select(
         "customer_id",
         "region_id",
@@ -236,10 +239,11 @@ def region_month_end_balances(balances: DataFrame, nodes: DataFrame, regions: Da
     )
 
 
-def approx_monthly_active_customers(txns: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct transacting customers per month."""
+def approx_monthly_active_customers(txns: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct transacting customers per month (fixed memory per month)."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
     return txns.groupBy(month_key("txn_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers_estimate")
+        estimate.cast("double").alias("active_customers_estimate")
     )
 
 
@@ -328,7 +332,7 @@ def run_overdrawn_customers_by_month(spark: SparkSession, base_dir: str) -> Data
 
 def run_region_month_end_balances(spark: SparkSession, base_dir: str) -> DataFrame:
     return region_month_end_balances(
-        monthly_closing_balances(_txns(spark, base_dir)),
+        _txns(spark, base_dir),
         read_table(spark, base_dir, "customer_nodes"),
         read_table(spark, base_dir, "regions"),
     )

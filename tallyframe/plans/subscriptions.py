@@ -27,6 +27,8 @@ from tallyframe.operators.pairs import ordered_pairs, pair_gap_histogram, pair_g
 from tallyframe.operators.shares import cohort_percent
 from tallyframe.sources.tables import read_table
 
+# Log2 of the register count of distinct-count sketches.
+HLL_LG_K = 16
 # Plan ids of the event log.
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 
@@ -101,9 +103,9 @@ def churn_after_trial(subs: DataFrame, plans: DataFrame, plan_name: str = "churn
     counted = second.agg(
         F.count_if(F.col("plan_name") == plan_name).cast("bigint").alias("churned_after_trial_customers")
     )
-    return counted.select(
+    return counted.withColumn("_pop", population).select(
         "churned_after_trial_customers",
-        cohort_percent(F.col("churned_after_trial_customers"), population, 0).alias("percent_churn_after_trial"),
+        cohort_percent(F.col("churned_after_trial_customers"), F.col("_pop"), 0).alias("percent_churn_after_trial"),
     )
 
 
@@ -114,7 +116,8 @@ def plan_after_trial(subs: DataFrame, plans: DataFrame, n: int = 2) -> DataFrame
     return (
         second.groupBy("plan_name")
         .agg(F.count("*").cast("bigint").alias("customer_count"))
-        .withColumn("customer_percent", cohort_percent(F.col("customer_count"), population, 1))
+        .withColumn("_pop", population)
+        .select("plan_name", "customer_count", cohort_percent(F.col("customer_count"), F.col("_pop"), 1).alias("customer_percent"))
     )
 
 
@@ -128,7 +131,10 @@ def plan_mix_at(subs: DataFrame, plans: DataFrame, as_of: str = "2020-12-31") ->
         join_dimension(current.select("plan_id"), plans, "plan_id")
         .groupBy("plan_name")
         .agg(F.count("*").cast("bigint").alias("customer_count"))
-        .withColumn("percent_of_customers", cohort_percent(F.col("customer_count"), population, 1))
+        .withColumn("_pop", population)
+        .select(
+            "plan_name", "customer_count", cohort_percent(F.col("customer_count"), F.col("_pop"), 1).alias("percent_of_customers")
+        )
     )
 
 
@@ -228,24 +234,36 @@ def monthly_plan_mix(subs: DataFrame, plans: DataFrame) -> DataFrame:
         F.last_day(F.min("start_date")).alias("first_m"), F.last_day(F.max("start_date")).alias("last_m")
     )
     last_m = bounds.select("last_m").scalar()
-    first_m = bounds.select("first_m").scalar()
 
     daily = dated.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
     w = Window.partitionBy("customer_id").orderBy("start_date")
-    spans = daily.withColumn("_next", F.lead("start_date").over(w)).select(
-        "plan_id",
-        months_covered(F.col("start_date"), F.coalesce(F.date_sub(F.col("_next"), 1), last_m)).alias("_ms"),
-    ).where((F.size("_ms") > 0) & F.col("plan_id").isNotNull())
+    spans = (
+        daily.withColumn("_next", F.lead("start_date").over(w))
+        .withColumn("_last_m", last_m)
+        .select(
+            "plan_id",
+            "_last_m",
+            months_covered(F.col("start_date"), F.coalesce(F.date_sub(F.col("_next"), 1), F.col("_last_m"))).alias("_ms"),
+        )
+        .where((F.size("_ms") > 0) & F.col("plan_id").isNotNull())
+    )
     opened = spans.select("plan_id", F.last_day(F.col("_ms")[0]).alias("month_end"), F.lit(1).alias("_d"))
     closed = spans.select(
-        "plan_id", F.last_day(F.add_months(F.element_at("_ms", -1), 1)).alias("month_end"), F.lit(-1).alias("_d")
-    ).where(F.col("month_end") <= last_m)
+        "plan_id",
+        "_last_m",
+        F.last_day(F.add_months(F.element_at("_ms", -1), 1)).alias("month_end"),
+        F.lit(-1).alias("_d"),
+    ).where(F.col("month_end") <= F.col("_last_m")).drop("_last_m")
     deltas = opened.unionByName(closed).groupBy("plan_id", "month_end").agg(F.sum("_d").alias("_d"))
 
-    months = F.sequence(F.trunc(first_m, "month"), F.trunc(last_m, "month"), F.expr("interval 1 month"))
+    months = F.sequence(F.trunc("first_m", "month"), F.trunc("last_m", "month"), F.expr("interval 1 month"))
+    month_grid = bounds.select(F.explode(months).alias("_m")).select(F.last_day("_m").alias("month_end"))
+    # Every plan that occurs, on every month end: a few dozen rows per plan.
     grid = (
         deltas.select("plan_id")
         .distinct()
+        .withColumn("first_m", bounds.select("first_m").scalar())
+        .withColumn("last_m", last_m)
         .select("plan_id", F.explode(months).alias("_m"))
         .select("plan_id", F.last_day("_m").alias("month_end"))
     )
@@ -258,7 +276,6 @@ def monthly_plan_mix(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
     firsts = dated.groupBy("customer_id").agg(F.last_day(F.min("start_date")).alias("month_end"))
     new_per_month = firsts.groupBy("month_end").agg(F.count("*").alias("_new"))
-    month_grid = bounds.select(F.explode(months).alias("_m")).select(F.last_day("_m").alias("month_end"))
     w_month = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     seen = month_grid.join(new_per_month, "month_end", "left").select(
         "month_end", F.sum(F.coalesce("_new", F.lit(0))).over(w_month).alias("_seen")
@@ -343,9 +360,15 @@ def reactivations_after_churn(subs: DataFrame, churn_plan_id: int = CHURN) -> Da
     )
 
 
-def approx_customer_count(subs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers (relative standard deviation ``rsd``)."""
-    return subs.agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customer_count_estimate"))
+def approx_customer_count(subs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct customers.
+
+    Each task builds a sketch of ``2**lg_k`` registers and the sketches are
+    merged, so memory stays fixed however many customers there are; the
+    relative standard error is about ``1.04 / sqrt(2**lg_k)`` (0.4% at 16).
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
+    return subs.agg(estimate.cast("double").alias("customer_count_estimate"))
 
 
 def current_plan(subs: DataFrame, plans: DataFrame) -> DataFrame:
