@@ -97,6 +97,28 @@ def node_reallocation_counts(nodes: DataFrame) -> DataFrame:
     )
 
 
+def node_transfer_matrix(nodes: DataFrame) -> DataFrame:
+    """Moves between (region, node) slots: consecutive distinct stays of a customer in different slots.
+
+    Stays are ordered as in :func:`node_reallocation_counts`.  One row per
+    (from slot, to slot) that occurs: ``moves`` and distinct ``customers``.
+    """
+    stays = nodes.select("customer_id", "region_id", "node_id", "start_date").distinct()
+    seq = event_sequence(
+        stays.withColumn("_slot", F.struct("region_id", "node_id")), "customer_id", "start_date", "_slot"
+    )
+    moved = seq.where(F.col("next__slot").isNotNull() & (F.col("next__slot") != F.col("_slot")))
+    return moved.groupBy(
+        F.col("region_id").alias("from_region_id"),
+        F.col("node_id").alias("from_node_id"),
+        F.col("next__slot.region_id").alias("to_region_id"),
+        F.col("next__slot.node_id").alias("to_node_id"),
+    ).agg(
+        F.count("*").cast("bigint").alias("moves"),
+        F.count_distinct("customer_id").cast("bigint").alias("customers"),
+    )
+
+
 def overlapping_node_stays(nodes: DataFrame) -> DataFrame:
     """Customers whose distinct stays overlap in time, with the number of overlapping pairs."""
     stays = (
@@ -148,5 +170,9 @@ def run_node_reallocation_counts(spark: SparkSession, base_dir: str) -> DataFram
     return node_reallocation_counts(_nodes(spark, base_dir))
 
 
+def run_node_transfer_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return node_transfer_matrix(_nodes(spark, base_dir))
+
+
 def run_overlapping_node_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     return overlapping_node_stays(_nodes(spark, base_dir))

@@ -268,6 +268,13 @@ def transaction_amount_percentiles(txns: DataFrame) -> DataFrame:
     )
 
 
+def balance_percentiles_by_month(balances: DataFrame) -> DataFrame:
+    """Median, 80th and 95th percentile closing balance over the customers active in each month, by rank rule."""
+    return rank_percentiles(balances, ["end_of_month"], "closing_balance").select(
+        "end_of_month", "metric", F.col("value").cast("bigint").alias("value")
+    )
+
+
 def daily_type_totals(txns: DataFrame, max_late_days: int = 7) -> DataFrame:
     """Per (day, type) totals of rows recorded no later than ``max_late_days`` after their day ended."""
     on_time = utc_date("recorded_at") < F.date_add(F.col("txn_date"), max_late_days + 1)
@@ -346,6 +353,10 @@ def run_balance_growth_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return balance_growth_pairs(monthly_closing_balances(_txns(spark, base_dir)))
 
 
+def run_balance_percentiles_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return balance_percentiles_by_month(monthly_closing_balances(_txns(spark, base_dir)))
+
+
 def run_transaction_amount_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     return transaction_amount_bins(_txns(spark, base_dir))
 
