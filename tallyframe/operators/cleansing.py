@@ -47,6 +47,15 @@ def decode_segment(segment: Column) -> dict[str, Column]:
     }
 
 
-def with_columns_first(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Apply ``columns`` in one projection (one pass, no extra stage)."""
-    return df.withColumns(columns)
+def calendar_enrich(df: DataFrame, column: str) -> DataFrame:
+    """Replace a day/month/year text ``column`` by ``week_date`` and add week, month and year.
+
+    One projection: no shuffle, no row dropped; unparseable text gives NULLs.
+    """
+    fields = calendar_fields(F.col(column))
+    return df.withColumns(fields).drop(*([column] if column not in fields else []))
+
+
+def decode_segments(df: DataFrame, column: str = "segment") -> DataFrame:
+    """Add ``age_band`` and ``demographic`` decoded from a segment code column, keeping the code."""
+    return df.withColumns(decode_segment(F.col(column)))

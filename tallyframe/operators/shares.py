@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.exact import exact_ratio
+from tallyframe.operators.pairs import bin_label
 
 
 def pivot_share(
@@ -81,3 +82,42 @@ def group_share(
 def cohort_percent(count: Column, population: Column, digits: int = 1) -> Column:
     """``100 * count / population`` exactly rounded; NULL for an empty population."""
     return exact_ratio(count, population, digits, 100)
+
+
+def cohort_share(
+    subset: DataFrame,
+    population: DataFrame,
+    key: str,
+    by: Sequence[str],
+    count_name: str,
+    pct_name: str,
+    digits: int = 1,
+) -> DataFrame:
+    """Distinct ``key`` values of ``subset`` per ``by`` group, and their percent of ``population``'s.
+
+    The population size is one scalar subquery (evaluated once), not a join.
+    """
+    size = population.agg(F.count_distinct(key)).scalar()
+    counted = subset.groupBy(*by).agg(F.count_distinct(key).cast("bigint").alias(count_name))
+    return counted.withColumn("_population", size).select(
+        *by, count_name, cohort_percent(F.col(count_name), F.col("_population"), digits).alias(pct_name)
+    )
+
+
+def value_bin(value: Column, width: int, bins: int) -> Column:
+    """Label of the upper-inclusive ``width``-wide bin of an integer ``value``.
+
+    Bin 1 is ``'0-<width>'`` and also takes values below 0; bin k is
+    ``'<(k-1)*width+1>-<k*width>'``; values over ``bins * width`` (and NULL) get NULL.
+    """
+    k = F.greatest(F.call_function("div", value + (width - 1), F.lit(width)), F.lit(1))
+    return F.when(k == 1, bin_label(0, width)).when(k <= bins, bin_label((k - 1) * width + 1, k * width))
+
+
+def duration_histogram(
+    df: DataFrame, value: str, width: int, bins: int, by: Sequence[str] = (), count_name: str = "count"
+) -> DataFrame:
+    """Rows per (``by``, upper-inclusive bin of ``value``); empty bins are absent."""
+    return df.groupBy(*by, value_bin(F.col(value), width, bins).alias("bin")).agg(
+        F.count("*").cast("bigint").alias(count_name)
+    )

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.exact import exact_ratio
+from tallyframe.operators.balances import mean_of_groups
 from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.events import event_sequence
 from tallyframe.operators.intervals import OPEN_END, interval_dwell, overlapping_pairs
@@ -46,10 +46,9 @@ def customers_per_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
 
 def avg_days_in_node(nodes: DataFrame) -> DataFrame:
     """Mean (0 dp) over (customer, node) of the total days of closed stays."""
-    totals = interval_dwell(nodes, ["customer_id", "node_id"])
-    return totals.agg(
-        exact_ratio(F.sum("total_days"), F.count("total_days"), 0).alias("average_days_in_node")
-    )
+    closed = nodes.where(F.col("end_date").isNotNull() & (F.col("end_date") != F.lit(OPEN_END).cast("date")))
+    days = F.sum(F.datediff(F.col("end_date"), F.col("start_date")))
+    return mean_of_groups(closed, ["customer_id", "node_id"], [("average_days_in_node", days, 0, 1)])
 
 
 def _region_totals(nodes: DataFrame, regions: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from tallyframe.functions.calendar import month_key, utc_date
 from tallyframe.functions.exact import exact_ratio, half_away_quotient
 from tallyframe.functions.ledger import is_deposit, normalized_type, signed_amount
 from tallyframe.operators.dims import join_dimension
-from tallyframe.operators.balances import grows_more_than, period_closing_balance, with_previous
+from tallyframe.operators.balances import activity_cohort, mean_of_groups, period_closing_balance, period_growth
 from tallyframe.operators.intervals import months_covered
-from tallyframe.operators.pairs import bin_label
+from tallyframe.operators.shares import duration_histogram
 from tallyframe.operators.percentiles import rank_percentiles
 from tallyframe.sources.tables import read_table
 
@@ -42,32 +42,23 @@ def avg_deposits(txns: DataFrame) -> DataFrame:
     Each customer's mean is rounded to 4 places first and kept as an integer
     count of 1/10000 units, so the second mean is again an exact division.
     """
-    per_customer = (
-        txns.where(is_deposit("txn_type"))
-        .groupBy("customer_id")
-        .agg(
-            half_away_quotient(F.sum("txn_amount").cast("decimal(38,0)") * 10_000, F.count("txn_amount")).alias(
-                "_mean4"
-            ),
-            F.count("*").alias("_n"),
-        )
-    )
-    return per_customer.agg(
-        exact_ratio(F.sum("_mean4"), F.count("_mean4") * 10_000, 2).alias("avg_deposit_amount"),
-        exact_ratio(F.sum("_n"), F.count("_n"), 0).alias("avg_transactions"),
+    mean4 = half_away_quotient(F.sum("txn_amount").cast("decimal(38,0)") * 10_000, F.count("txn_amount"))
+    return mean_of_groups(
+        txns.where(is_deposit("txn_type")),
+        ["customer_id"],
+        [("avg_deposit_amount", mean4, 2, 10_000), ("avg_transactions", F.count("*"), 0, 1)],
     )
 
 
 def monthly_active_depositors(txns: DataFrame, min_deposits: int = 2, others: int = 1) -> DataFrame:
     """Per month, customers with more than one deposit and exactly one other (typed) transaction."""
-    per = txns.groupBy(month_key("txn_date").alias("month"), "customer_id").agg(
-        F.count_if(is_deposit("txn_type")).alias("_dep"),
-        F.count_if(F.col("txn_type").isNotNull() & ~is_deposit("txn_type")).alias("_oth"),
-    )
-    return (
-        per.where((F.col("_dep") >= min_deposits) & (F.col("_oth") == others))
-        .groupBy("month")
-        .agg(F.count("*").cast("bigint").alias("customers"))
+    counters = {
+        "_dep": is_deposit("txn_type"),
+        "_oth": F.col("txn_type").isNotNull() & ~is_deposit("txn_type"),
+    }
+    having = (F.col("_dep") >= min_deposits) & (F.col("_oth") == others)
+    return activity_cohort(txns, "customer_id", month_key("txn_date"), counters, having, "customers").select(
+        F.col("_period").alias("month"), "customers"
     )
 
 
@@ -91,23 +82,15 @@ def daily_closing_balances(txns: DataFrame) -> DataFrame:
 
 def balance_growth_pairs(balances: DataFrame, threshold_pct: int = 5) -> DataFrame:
     """Each active month against the customer's previous active month, with the growth flag."""
-    prev = with_previous(balances, "customer_id", "end_of_month", "closing_balance")
-    pairs = prev.where(F.col("previous_end_of_month").isNotNull())
-    growth = F.when(
-        F.col("previous_closing_balance") != 0,
-        F.col("closing_balance").cast("double") / F.col("previous_closing_balance").cast("double") - 1,
-    )
+    pairs = period_growth(balances, "customer_id", "end_of_month", "closing_balance", threshold_pct)
     return pairs.select(
         "customer_id",
         "end_of_month",
         "previous_end_of_month",
         F.col("previous_closing_balance").alias("previous_balance"),
         "closing_balance",
-        growth.alias("growth"),
-        F.coalesce(
-            grows_more_than(F.col("closing_balance"), F.col("previous_closing_balance"), threshold_pct),
-            F.lit(False),
-        ).alias("increased"),
+        "growth",
+        "increased",
     )
 
 
@@ -249,15 +232,10 @@ def approx_monthly_active_customers(txns: DataFrame, lg_k: int = HLL_LG_K) -> Da
 
 def transaction_amount_bins(txns: DataFrame, width: int = 100, bins: int = 20) -> DataFrame:
     """Rows per (type, upper-inclusive ``width`` bin); amounts above the last bin go to NULL."""
-    k = F.greatest(F.call_function("div", F.col("txn_amount") + (width - 1), F.lit(width)), F.lit(1))
-    label = F.when(k == 1, bin_label(0, width)).when(
-        k <= bins, bin_label((k - 1) * width + 1, k * width)
-    )
-    return (
-        txns.where(F.col("txn_amount").isNotNull())
-        .groupBy(normalized_type("txn_type").alias("txn_type"), label.alias("bin"))
-        .agg(F.count("*").cast("bigint").alias("transactions"))
+    typed = txns.where(F.col("txn_amount").isNotNull()).select(
+        normalized_type("txn_type").alias("txn_type"), "txn_amount"
     )
+    return duration_histogram(typed, "txn_amount", width, bins, ["txn_type"], "transactions")
 
 
 def transaction_amount_percentiles(txns: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendar import parse_day_month_year
 from tallyframe.functions.exact import exact_ratio
-from tallyframe.operators.cleansing import calendar_fields, decode_segment
+from tallyframe.operators.cleansing import calendar_enrich, decode_segments
 from tallyframe.operators.shares import group_share, pivot_share, ratio_of_sums, share_of_total
 from tallyframe.sources.tables import read_table
 
@@ -40,18 +40,16 @@ def clean_weekly_sales(raw: DataFrame) -> DataFrame:
 
     A single projection - no shuffle, no row dropped; unparseable dates become NULL.
     """
-    cal = calendar_fields(F.col("week_date"))
-    seg = decode_segment(F.col("segment"))
-    avg = exact_ratio(F.col("sales"), F.col("transactions"), 2)
-    return raw.select(
-        cal["week_date"].alias("week_date"),
-        cal["week_number"].cast("int").alias("week_number"),
-        cal["month_number"].cast("int").alias("month_number"),
-        cal["calendar_year"].cast("int").alias("calendar_year"),
+    enriched = decode_segments(calendar_enrich(raw, "week_date"))
+    return enriched.select(
+        "week_date",
+        F.col("week_number").cast("int").alias("week_number"),
+        F.col("month_number").cast("int").alias("month_number"),
+        F.col("calendar_year").cast("int").alias("calendar_year"),
         "segment",
-        seg["age_band"].alias("age_band"),
-        seg["demographic"].alias("demographic"),
-        avg.alias("avg_transaction"),
+        "age_band",
+        "demographic",
+        exact_ratio(F.col("sales"), F.col("transactions"), 2).alias("avg_transaction"),
         "region",
         "platform",
         "customer_type",

@@ -24,7 +24,7 @@ from tallyframe.operators.events import (
 )
 from tallyframe.operators.intervals import months_covered
 from tallyframe.operators.pairs import ordered_pairs, pair_gap_histogram, pair_gap_totals
-from tallyframe.operators.shares import cohort_percent
+from tallyframe.operators.shares import cohort_percent, cohort_share
 from tallyframe.sources.tables import read_table
 
 # Log2 of the register count of distinct-count sketches.
@@ -112,13 +112,7 @@ def churn_after_trial(subs: DataFrame, plans: DataFrame, plan_name: str = "churn
 def plan_after_trial(subs: DataFrame, plans: DataFrame, n: int = 2) -> DataFrame:
     """Customers per plan of their second event, as a percent (1 dp) of customers with matched events."""
     second, matched = _second_events(subs, plans, n)
-    population = _distinct_customers(matched)
-    return (
-        second.groupBy("plan_name")
-        .agg(F.count("*").cast("bigint").alias("customer_count"))
-        .withColumn("_pop", population)
-        .select("plan_name", "customer_count", cohort_percent(F.col("customer_count"), F.col("_pop"), 1).alias("customer_percent"))
-    )
+    return cohort_share(second, matched, "customer_id", ["plan_name"], "customer_count", "customer_percent")
 
 
 def plan_mix_at(subs: DataFrame, plans: DataFrame, as_of: str = "2020-12-31") -> DataFrame:
@@ -126,16 +120,8 @@ def plan_mix_at(subs: DataFrame, plans: DataFrame, as_of: str = "2020-12-31") ->
     cutoff = F.lit(dt.date.fromisoformat(as_of))
     kept = subs.where(F.col("start_date") <= cutoff).select("customer_id", "plan_id", "start_date")
     current = state_as_of(kept, "customer_id", "start_date", "plan_id", cutoff, [])
-    population = _distinct_customers(kept)
-    return (
-        join_dimension(current.select("plan_id"), plans, "plan_id")
-        .groupBy("plan_name")
-        .agg(F.count("*").cast("bigint").alias("customer_count"))
-        .withColumn("_pop", population)
-        .select(
-            "plan_name", "customer_count", cohort_percent(F.col("customer_count"), F.col("_pop"), 1).alias("percent_of_customers")
-        )
-    )
+    named = join_dimension(current.select("customer_id", "plan_id"), plans, "plan_id")
+    return cohort_share(named, kept, "customer_id", ["plan_name"], "customer_count", "percent_of_customers")
 
 
 def annual_plan_events(
