@@ -70,12 +70,14 @@ def _store_reports(out_dir: str, reports: dict[str, Callable[[], DataFrame]]) ->
 
 
 def store_clean_weekly_sales(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Cleanse ``raw`` into ``path`` (partitioned by calendar_year) and return the stored table.
+    """Cleanse ``raw`` into the Parquet table ``path`` and return the stored table.
 
-    Partitioning by year lets yearly reports read only the years they need.
+    The table keeps the thirteen columns in their order inside the files (no
+    partition folders), so any reader sees the same layout; Parquet row-group
+    statistics still let year filters skip data.
     """
-    write_table(sales.clean_weekly_sales(raw), path, partition_by=["calendar_year"])
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*sales.CLEAN_COLUMNS)
+    write_table(sales.clean_weekly_sales(raw), path)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
 def sales_mart_refresh(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
