@@ -16,56 +16,119 @@ DEFAULT_POINTS = (
 )
 
 
+# Relative rank error of the quantile sketch that brackets each rank in large groups.
+SKETCH_ACCURACY = 10_000
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL, so a NULL group keeps its rows."""
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    other = right.select(
+        *[F.col(k).alias(r) for k, r in zip(keys, renamed)], *[c for c in right.columns if c not in keys]
+    )
+    on = [left[k].eqNullSafe(other[r]) for k, r in zip(keys, renamed)]
+    joined = left.join(other, on, how)
+    return joined if how in ("left_anti", "left_semi") else joined.drop(*renamed)
+
+
+def _rank_of(n, p: float):
+    """``round(n * p)`` with halves rounded up, in exact integer arithmetic."""
+    frac = Fraction(str(p))
+    return F.call_function("div", n * (2 * frac.numerator) + frac.denominator, F.lit(2 * frac.denominator))
+
+
+def _targets(sizes: DataFrame, by: list[str], points) -> DataFrame:
+    """One row per (group, point) whose rank no earlier point already took: ``metric, _i, _r``."""
+    ranks = [_rank_of(F.col("_n"), p) for p, _ in points]
+    entries = []
+    for i, (_, label) in enumerate(points):
+        first_with_rank = F.lit(True)
+        for j in range(i):
+            first_with_rank = first_with_rank & (ranks[j] != ranks[i])
+        entries.append(
+            F.when(first_with_rank, F.struct(F.lit(label).alias("metric"), F.lit(i).alias("_i"), ranks[i].alias("_r")))
+        )
+    return (
+        sizes.select(*by, "_n", F.explode(F.array(*entries)).alias("_t"))
+        .where(F.col("_t").isNotNull())
+        .select(*by, "_n", "_t.metric", "_t._i", "_t._r")
+    )
+
+
+def _pick(rows: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Keep, per (group, point), the histogram row that holds rank ``_r``.
+
+    ``rows`` carries ``_cnt`` (rows with that value), ``_r`` (the target rank)
+    and ``_below`` (rows under the first value present, NULL for none); a
+    running count per (group, point) walks them in value order.
+    """
+    keys = by + ["metric"]
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_cnt").over(w_run)
+    counted = rows.withColumn("_cum", cum)
+    hit = (F.col("_r") > F.col("_cum") - F.col("_cnt")) & (F.col("_r") <= F.col("_cum"))
+    return counted.where(hit).select(*by, "metric", F.col(value).alias("value"))
+
+
 def rank_percentiles(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     points: Sequence[tuple[float, str]] = DEFAULT_POINTS,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """The value at rank ``round(n * p)`` (halves up) of each group's ascending values.
 
     Returns ``*by, metric, value``.  When two points land on the same rank only
     the first label in ``points`` is kept.  NULL values are ignored.
 
-    The values are first counted per (group, value), which combines inside
-    each task, so a group with billions of rows becomes a histogram of its
-    distinct values; a running count over that histogram locates each rank.
-    The ranks use exact fractions: ``round(n*p) = (2*n*num + den) div (2*den)``.
+    Values are first counted per (group, value), combining inside each task.
+    A small group (at most ``accuracy / 4`` values) is then walked whole with a
+    running count.  A large group is never walked whole: a mergeable quantile
+    sketch (rank error at most ``n / accuracy``) gives, for each point, two
+    values that bracket the target rank with a margin of twice that error;
+    the rows below the bracket are only counted, and the running count walks
+    the histogram rows inside it (about ``8n / accuracy`` rows).  Should a
+    bracket ever miss its rank, that group and point fall back to a walk over
+    the whole group, so the result is always exact.
     """
     by = list(by)
-    hist = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_cnt"))
-    )
-    w_run = (
-        Window.partitionBy(*by)
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    w_all = Window.partitionBy(*by)
-    ranked = hist.withColumn("_cum", F.sum("_cnt").over(w_run)).withColumn(
-        "_n", F.sum("_cnt").over(w_all)
-    )
-    ranks = []
+    keys = by + ["metric"]
+    present = df.where(F.col(value).isNotNull())
+    hist = present.groupBy(*by, value).agg(F.count("*").alias("_cnt"))
+    sizes = hist.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
+    targets = _targets(sizes, by, points)
+    small_limit = accuracy // 4
+    no_below = F.lit(None).cast("bigint").alias("_below")
+
+    small_targets = targets.where(F.col("_n") <= small_limit).select(*by, "metric", "_r")
+    small = _pick(_join(hist, small_targets, by).select("*", no_below), by, value)
+
+    margin = 3.0 / accuracy
+    fractions = []
     for p, _ in points:
-        frac = Fraction(str(p))
-        ranks.append(
-            F.call_function(
-                "div", F.col("_n") * (2 * frac.numerator) + frac.denominator, F.lit(2 * frac.denominator)
-            )
+        fractions += [max(0.0, p - margin), min(1.0, p + margin)]
+    sketch = present.groupBy(*by).agg(F.percentile_approx(F.col(value), fractions, accuracy).alias("_q"))
+    large = (
+        _join(targets.where(F.col("_n") > small_limit), sketch, by)
+        .select(
+            *by,
+            "metric",
+            "_r",
+            F.element_at("_q", F.col("_i") * 2 + 1).alias("_lo"),
+            F.element_at("_q", F.col("_i") * 2 + 2).alias("_hi"),
         )
-    candidates = []
-    for i, (_, label) in enumerate(points):
-        first_with_rank = F.lit(True)
-        for j in range(i):
-            first_with_rank = first_with_rank & (ranks[j] != ranks[i])
-        hit = (ranks[i] > F.col("_cum") - F.col("_cnt")) & (ranks[i] <= F.col("_cum")) & first_with_rank
-        candidates.append(F.when(hit, F.lit(label)))
-    labelled = ranked.select(
-        *by, F.col(value).alias("value"), F.explode(F.array(*candidates)).alias("metric")
-    ).where(F.col("metric").isNotNull())
-    return labelled.select(*by, "metric", "value")
+    )
+    candidates = _join(hist, large, by)
+    below = (
+        candidates.where(F.col(value) < F.col("_lo")).groupBy(*keys).agg(F.sum("_cnt").alias("_below"))
+    )
+    inside = candidates.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    bracketed = _pick(_join(inside, below, keys, "left"), by, value)
+
+    missed = _join(large.select(*keys, "_r"), bracketed.select(*keys), keys, "left_anti")
+    fallback = _pick(_join(hist, missed, by).select("*", no_below), by, value)
+    return small.unionByName(bracketed).unionByName(fallback)
 
 
 def approx_percentiles(

@@ -161,3 +161,26 @@ def test_rank_percentiles_match_sorted_lists(spark, seed):
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.value]
         # Below 100 values no rank can lie within 0.01 n of p n, so allow one rank there.
         assert ranks and min(abs(k - p * len(vals)) for k in ranks) <= max(0.01 * len(vals), 1)
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 400])
+def test_rank_percentiles_on_large_groups_use_exact_brackets(spark, accuracy):
+    rng = random.Random(accuracy)
+    rows = [("big", rng.randint(-3000, 3000)) for _ in range(20_000)]
+    rows += [("ties", 7) for _ in range(5_000)] + [("ties", 8) for _ in range(5_001)]
+    rows += [("tiny", 1), ("tiny", 2)] + [(None, rng.randint(0, 50)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    expected = {}
+    for g, vals in groups.items():
+        vals.sort()
+        n, seen = len(vals), set()
+        for p, label in ((Fraction(1, 2), "Median"), (Fraction(4, 5), "80th Percentile"), (Fraction(19, 20), "95th Percentile")):
+            r = int((2 * n * p.numerator + p.denominator) // (2 * p.denominator))
+            if r not in seen:
+                seen.add(r)
+                expected[(g, label)] = vals[r - 1]
+    got = {(r.g, r.metric): r.value for r in rank_percentiles(df, ["g"], "v", accuracy=accuracy).collect()}
+    assert got == expected
