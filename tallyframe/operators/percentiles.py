@@ -37,7 +37,7 @@ def _rank_of(n, p: float):
     return F.call_function("div", n * (2 * frac.numerator) + frac.denominator, F.lit(2 * frac.denominator))
 
 
-def _targets(sizes: DataFrame, by: list[str], points) -> DataFrame:
+def _targets(sizes: DataFrame, by: list[str], points, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (group, point) whose rank no earlier point already took: ``metric, _i, _r``."""
     ranks = [_rank_of(F.col("_n"), p) for p, _ in points]
     entries = []
@@ -49,9 +49,9 @@ def _targets(sizes: DataFrame, by: list[str], points) -> DataFrame:
             F.when(first_with_rank, F.struct(F.lit(label).alias("metric"), F.lit(i).alias("_i"), ranks[i].alias("_r")))
         )
     return (
-        sizes.select(*by, "_n", F.explode(F.array(*entries)).alias("_t"))
+        sizes.select(*by, "_n", *carry, F.explode(F.array(*entries)).alias("_t"))
         .where(F.col("_t").isNotNull())
-        .select(*by, "_n", "_t.metric", "_t._i", "_t._r")
+        .select(*by, "_n", *carry, "_t.metric", "_t._i", "_t._r")
     )
 
 
@@ -96,21 +96,18 @@ def rank_percentiles(
     keys = by + ["metric"]
     present = df.where(F.col(value).isNotNull())
     hist = present.groupBy(*by, value).agg(F.count("*").alias("_cnt"))
-    sizes = hist.groupBy(*by).agg(F.sum("_cnt").alias("_n"))
-    targets = _targets(sizes, by, points)
-    small_limit = accuracy // 4
-    no_below = F.lit(None).cast("bigint").alias("_below")
-
-    small_targets = targets.where(F.col("_n") <= small_limit).select(*by, "metric", "_r")
-    small = _pick(_join(hist, small_targets, by).select("*", no_below), by, value)
-
     margin = 3.0 / accuracy
     fractions = []
     for p, _ in points:
         fractions += [max(0.0, p - margin), min(1.0, p + margin)]
-    sketch = present.groupBy(*by).agg(F.percentile_approx(F.col(value), fractions, accuracy).alias("_q"))
+    sizes = present.groupBy(*by).agg(
+        F.count("*").alias("_n"), F.percentile_approx(F.col(value), fractions, accuracy).alias("_q")
+    )
+    targets = _targets(sizes, by, points, ["_q"])
+    small_limit = accuracy // 4
+    no_below = F.lit(None).cast("bigint").alias("_below")
     large = (
-        _join(targets.where(F.col("_n") > small_limit), sketch, by)
+        targets.where(F.col("_n") > small_limit)
         .select(
             *by,
             "metric",
@@ -127,8 +124,9 @@ def rank_percentiles(
     bracketed = _pick(_join(inside, below, keys, "left"), by, value)
 
     missed = _join(large.select(*keys, "_r"), bracketed.select(*keys), keys, "left_anti")
-    fallback = _pick(_join(hist, missed, by).select("*", no_below), by, value)
-    return small.unionByName(bracketed).unionByName(fallback)
+    small = targets.where(F.col("_n") <= small_limit).select(*keys, "_r")
+    walked = _pick(_join(hist, small.unionByName(missed), by).select("*", no_below), by, value)
+    return walked.unionByName(bracketed)
 
 
 def approx_percentiles(
