@@ -16,6 +16,26 @@ from tallyframe.plans.sales import CLEAN_COLUMNS, clean_weekly_sales
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS, SUBSCRIPTIONS, WEEKLY_SALES
 
 
+# Spark's state store that keeps aggregation state in RocksDB on executor disk and
+# checkpoints only changelogs, so per-key state can outgrow executor memory.
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming aggregation state on disk unless the session already picked a state store.
+
+    The ledger and subscription aggregates have one state row per key for as
+    long as the stream runs, which on a large ledger does not fit in memory.
+    A query started from an existing checkpoint keeps the store recorded there.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, DISK_STATE_STORE)
+        if spark.conf.get(CHANGELOG_KEY, None) is None:
+            spark.conf.set(CHANGELOG_KEY, "true")
+
+
 def _source(spark: SparkSession, source_dir: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -64,6 +84,7 @@ def start_trial_starts(
             .parquet(sink_dir)
         )
 
+    use_disk_state(spark)
     updates = trial_starts_updates(_source(spark, source_dir, SUBSCRIPTIONS, max_files))
     return _start(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, once)
 
@@ -112,6 +133,7 @@ def start_closing_balances(
             spark, state_dir, batch.withColumn("batch_day", F.lit(None).cast("date")), replace=True, buckets=buckets
         )
 
+    use_disk_state(spark)
     updates = monthly_net_updates(_source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files))
     return _start(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, once)
 

@@ -77,3 +77,20 @@ def test_clean_weekly_sales_stream_keeps_every_row_once(spark, scratch_dir):
     result = jobs.run_clean_weekly_sales(spark, landing, sink, ckpt, max_files=1)
     assert result.columns == list(sales.CLEAN_COLUMNS)
     assert_same_rows(spark_rows(result), spark_rows(sales.clean_weekly_sales(raw)), "clean stream")
+
+
+def test_stateful_streams_keep_state_on_disk_unless_the_session_chose(spark):
+    before = spark.conf.get(jobs.STATE_STORE_KEY, None)
+    try:
+        spark.conf.unset(jobs.STATE_STORE_KEY)
+        jobs.use_disk_state(spark)
+        assert spark.conf.get(jobs.STATE_STORE_KEY) == jobs.DISK_STATE_STORE
+        chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(jobs.STATE_STORE_KEY, chosen)
+        jobs.use_disk_state(spark)
+        assert spark.conf.get(jobs.STATE_STORE_KEY) == chosen
+    finally:
+        if before is None:
+            spark.conf.unset(jobs.STATE_STORE_KEY)
+        else:
+            spark.conf.set(jobs.STATE_STORE_KEY, before)
