@@ -364,6 +364,45 @@ def current_plan(subs: DataFrame, plans: DataFrame) -> DataFrame:
     return named.select("customer_id", "plan_id", "plan_name", "start_date")
 
 
+def customer_lifetime_days(subs: DataFrame, plans: DataFrame, churn_plan_id: int = CHURN) -> DataFrame:
+    """Days from each customer's first plan event to their first churn, grouped by first plan.
+
+    A customer who never churned is measured to the last event day of the
+    whole log.  Same-day first events go to the lower plan id.  Returns
+    ``first_plan_id, first_plan_name`` (NULL for an unknown plan),
+    ``customers, churned_customers`` and ``avg_lifetime_days`` (exact, 1 dp).
+
+    The first event and first churn come from one aggregate per customer,
+    combined inside each task before the shuffle; the log's last day is a
+    scalar subquery evaluated once.
+    """
+    known = _known_events(subs)
+    last_day = known.agg(F.max("start_date")).scalar()
+    per_customer = known.groupBy("customer_id").agg(
+        F.min(F.struct("start_date", "plan_id")).alias("_first"),
+        F.min(F.when(F.col("plan_id") == churn_plan_id, F.col("start_date"))).alias("_churn_date"),
+    )
+    lives = per_customer.select(
+        F.col("_first.plan_id").alias("first_plan_id"),
+        F.col("_churn_date").isNotNull().alias("_churned"),
+        F.datediff(F.coalesce(F.col("_churn_date"), last_day), F.col("_first.start_date")).alias("_days"),
+    )
+    totals = lives.groupBy("first_plan_id").agg(
+        F.count("*").cast("bigint").alias("customers"),
+        F.count_if("_churned").cast("bigint").alias("churned_customers"),
+        F.sum("_days").cast("bigint").alias("_total_days"),
+    )
+    names = plans.select(F.col("plan_id").alias("first_plan_id"), F.col("plan_name").alias("first_plan_name"))
+    named = join_dimension(totals, names, "first_plan_id", "left")
+    return named.select(
+        "first_plan_id",
+        "first_plan_name",
+        "customers",
+        "churned_customers",
+        exact_ratio("_total_days", "customers", 1).alias("avg_lifetime_days"),
+    )
+
+
 # Runners over the tables under ``base_dir``.
 
 
@@ -453,3 +492,7 @@ def run_reactivations_after_churn(spark: SparkSession, base_dir: str) -> DataFra
 
 def run_approx_customer_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_customer_count(_subs(spark, base_dir))
+
+
+def run_customer_lifetime_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customer_lifetime_days(_subs(spark, base_dir), _plans(spark, base_dir))

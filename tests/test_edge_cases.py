@@ -99,6 +99,25 @@ def test_same_day_tie_breaks_on_plan_id(spark, plans):
     assert _as_dict(subscriptions.plan_mix_at(subs, plans))["basic monthly"] == (2, 40.0)
 
 
+def test_customer_lifetime_days(spark, plans):
+    extra = [
+        # Same-day first events, churn, then a return that does not extend the lifetime.
+        (7, 2, "2020-03-01"), (7, 1, "2020-03-01"), (7, 4, "2020-03-11"), (7, 1, "2020-04-01"),
+        (8, 4, "2020-05-05"),  # churn as the only event
+        (9, 9, "2020-06-01"),  # unknown plan id
+        (10, None, "2019-01-01"), (10, 1, None), (10, 1, "2020-07-01"),  # unusable rows are skipped
+        (1, 0, "2020-01-01"),  # repeated row
+    ]
+    got = _as_dict(subscriptions.customer_lifetime_days(_subs(spark, extra), plans))
+    # The log ends 2021-01-08; customers 2-4 never churn and live 373 days.
+    assert got == {
+        0: ("trial", 6, 1, 190.2),  # (7 + 3 * 373 + 8 + 7) / 6
+        1: ("basic monthly", 2, 1, 100.5),  # (10 + 191) / 2
+        4: ("churn", 1, 1, 0.0),
+        9: (None, 1, 0, 221.0),
+    }
+
+
 def test_empty_inputs_give_one_row_for_global_aggregates(spark, plans):
     empty = spark.createDataFrame([], SUBSCRIPTIONS)
     assert _one(subscriptions.customer_count(empty)) == (0,)
