@@ -1,10 +1,14 @@
 """Incremental maintenance of stored tables: daily merges that a scheduler runs once per day.
 
-Plain Parquet has no MERGE, so each table is hash-partitioned into
-``buckets`` folders by customer, and a merge rewrites only the folders of
-the customers a batch touches (dynamic partition overwrite).  The merged
-rows are checkpointed before the rewrite, because they are computed from the
-very files being replaced.
+Plain Parquet has no MERGE, so a merge rewrites whole partition folders
+(dynamic partition overwrite), and each table is laid out so a day's batch
+touches few of them.  Monthly nets and closing balances are partitioned by
+month: a day's rows nearly all fall in the current month, and a balance
+changes only from the earliest touched month on, so a daily merge rewrites
+one or two months rather than the whole history.  The current-plan table
+has one row per customer and is hash-partitioned into ``buckets`` folders
+by customer.  Rows computed from the files being replaced are checkpointed
+before the rewrite.
 
 Both jobs keep a progress table of applied batch days; a restart resumes at
 the first day not in it, and applying a day again changes nothing.
@@ -35,7 +39,6 @@ NETS_SCHEMA = T.StructType(
         T.StructField("end_of_month", T.DateType()),
         T.StructField("net", T.LongType()),
         T.StructField("as_of_day", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 BALANCES_SCHEMA = T.StructType(
@@ -43,7 +46,6 @@ BALANCES_SCHEMA = T.StructType(
         T.StructField("customer_id", T.LongType()),
         T.StructField("end_of_month", T.DateType()),
         T.StructField("closing_balance", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
     ]
 )
 CURRENT_PLAN_SCHEMA = T.StructType(
@@ -81,11 +83,12 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, column: str = "bucket") -> None:
+    """Replace the folders of ``path`` for the ``column`` values present in ``df``; keep the rest."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy(column)
         .parquet(path)
     )
 
@@ -119,7 +122,6 @@ def merge_monthly_nets(
     state_dir: str,
     updates: DataFrame,
     replace: bool,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Merge (customer_id, end_of_month, net, batch_day) rows into the stored nets and closing balances.
 
@@ -127,25 +129,28 @@ def merge_monthly_nets(
     and overwrites the stored value.  ``replace=False``: ``net`` is the change
     recorded on ``batch_day`` and is added, unless the stored row already
     absorbed that day (``as_of_day >= batch_day``); so re-applying a day is a
-    no-op and several pending days can be merged in one pass.  Closing
-    balances of every touched bucket are then recomputed, so a late row
-    revises its month and every later month of the customer.
+    no-op and several pending days can be merged in one pass.
+
+    Only the touched months of the nets are rewritten.  Closing balances are
+    recomputed from the earliest touched month on: each customer's opening
+    balance is their latest stored balance before that month, and a running
+    sum of the nets from there gives the new balances, so a late row revises
+    its month and every later month while earlier months stay as they are.
     """
     ensure_checkpoint_dir(spark)
     nets_path = posixpath.join(state_dir, "nets")
     balances_path = posixpath.join(state_dir, "balances")
-    keys = ["bucket", "customer_id", "end_of_month"]
+    keys = ["customer_id", "end_of_month"]
     upd = updates.select(
         "customer_id",
         "end_of_month",
         F.col("net").cast("bigint").alias("net"),
         F.col("batch_day").cast("date").alias("batch_day"),
-        bucket_of("customer_id", buckets).alias("bucket"),
     )
-    touched = sorted(r.bucket for r in upd.select("bucket").distinct().collect())
+    touched = sorted(r.end_of_month for r in upd.select("end_of_month").distinct().collect())
     if not touched:
         return
-    old = _read_or_empty(spark, nets_path, NETS_SCHEMA).where(F.col("bucket").isin(touched))
+    old = _read_or_empty(spark, nets_path, NETS_SCHEMA).where(F.col("end_of_month").isin(touched))
     if replace:
         fresh = upd.groupBy(*keys).agg(F.sum("net").alias("_upd"), F.max("batch_day").alias("_day"))
         net = F.coalesce(F.col("_upd"), F.col("net"))
@@ -165,16 +170,30 @@ def merge_monthly_nets(
             "end_of_month",
             net.cast("bigint").alias("net"),
             F.greatest(F.col("as_of_day"), F.col("_day")).alias("as_of_day"),
-            "bucket",
         )
         .checkpoint()
     )
-    _overwrite_buckets(merged, nets_path)
+    _overwrite_partitions(merged, nets_path, "end_of_month")
+
+    first = touched[0]
+    opening = (
+        _read_or_empty(spark, balances_path, BALANCES_SCHEMA)
+        .where(F.col("end_of_month") < F.lit(first))
+        .groupBy("customer_id")
+        .agg(F.max_by("closing_balance", "end_of_month").alias("_opening"))
+    )
+    later = _read_or_empty(spark, nets_path, NETS_SCHEMA).where(F.col("end_of_month") >= F.lit(first))
     w = Window.partitionBy("customer_id").orderBy("end_of_month").rowsBetween(Window.unboundedPreceding, 0)
-    balances = merged.select(
-        "customer_id", "end_of_month", F.sum("net").over(w).cast("bigint").alias("closing_balance"), "bucket"
+    balances = (
+        later.join(opening, "customer_id", "left")
+        .select(
+            "customer_id",
+            "end_of_month",
+            (F.coalesce(F.col("_opening"), F.lit(0)) + F.sum("net").over(w)).cast("bigint").alias("closing_balance"),
+        )
+        .checkpoint()
     )
-    _overwrite_buckets(balances, balances_path)
+    _overwrite_partitions(balances, balances_path, "end_of_month")
 
 
 def stored_balances(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -184,9 +203,7 @@ def stored_balances(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def apply_ledger_days(
-    spark: SparkSession, state_dir: str, txns: DataFrame, days: list[dt.date], buckets: int = DEFAULT_BUCKETS
-) -> None:
+def apply_ledger_days(spark: SparkSession, state_dir: str, txns: DataFrame, days: list[dt.date]) -> None:
     """Merge the ledger rows recorded on ``days`` into the closing balances and mark the days applied.
 
     Each row's change is kept with its recorded day, so a day already merged
@@ -201,7 +218,7 @@ def apply_ledger_days(
         .groupBy("customer_id", F.last_day("txn_date").alias("end_of_month"), rec_day.alias("batch_day"))
         .agg(F.sum(signed_amount()).alias("net"))
     )
-    merge_monthly_nets(spark, state_dir, nets, replace=False, buckets=buckets)
+    merge_monthly_nets(spark, state_dir, nets, replace=False)
     _mark_applied(spark, state_dir, days)
 
 
@@ -210,7 +227,6 @@ def closing_balance_upsert(
     base_dir: str,
     state_dir: str,
     days_per_merge: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge every not yet applied recorded-day batch of the ledger, oldest first; return the balances.
 
@@ -222,7 +238,7 @@ def closing_balance_upsert(
     pending = pending_days(spark, txns, utc_date("recorded_at"), state_dir)
     step = days_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
-        apply_ledger_days(spark, state_dir, txns, pending[i : i + step], buckets)
+        apply_ledger_days(spark, state_dir, txns, pending[i : i + step])
     return stored_balances(spark, state_dir)
 
 
@@ -248,7 +264,7 @@ def apply_plan_days(
     if touched:
         old = _read_or_empty(spark, path, CURRENT_PLAN_SCHEMA).where(F.col("bucket").isin(touched))
         merged = latest_per_key(old.unionByName(events), ["bucket", "customer_id"], ["start_date", "plan_id"], [])
-        _overwrite_buckets(merged.checkpoint(), path)
+        _overwrite_partitions(merged.checkpoint(), path)
     _mark_applied(spark, state_dir, days)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.calendar import month_key, utc_date
 from tallyframe.functions.ledger import normalized_type, signed_amount
-from tallyframe.plans.incremental import DEFAULT_BUCKETS, merge_monthly_nets, stored_balances
+from tallyframe.plans.incremental import merge_monthly_nets, stored_balances
 from tallyframe.plans.sales import CLEAN_COLUMNS, clean_weekly_sales
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS, SUBSCRIPTIONS, WEEKLY_SALES
 
@@ -117,7 +117,6 @@ def start_closing_balances(
     checkpoint_dir: str,
     once: bool = False,
     max_files: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Maintain monthly closing balances under ``state_dir`` from the ledger stream.
 
@@ -129,9 +128,7 @@ def start_closing_balances(
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_monthly_nets(
-            spark, state_dir, batch.withColumn("batch_day", F.lit(None).cast("date")), replace=True, buckets=buckets
-        )
+        merge_monthly_nets(spark, state_dir, batch.withColumn("batch_day", F.lit(None).cast("date")), replace=True)
 
     use_disk_state(spark)
     updates = monthly_net_updates(_source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files))

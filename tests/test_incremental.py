@@ -56,3 +56,40 @@ def test_current_plan_upsert_matches_single_pass(spark, scratch_dir):
     assert_same_rows(spark_rows(result), spark_rows(subscriptions.current_plan(subs, plans)), "current plan")
     again = incremental.current_plan_upsert(spark, base, state)
     assert_same_rows(spark_rows(again), spark_rows(result), "second run")
+
+
+def test_late_row_revises_its_month_and_later_months_only(spark, scratch_dir):
+    from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS
+
+    D = dt.date.fromisoformat
+
+    def at(day):
+        return dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+
+    rows = [
+        (1, D("2020-01-10"), "deposit", 100, at("2020-04-01")),
+        (1, D("2020-02-05"), "withdrawal", 30, at("2020-04-01")),
+        (1, D("2020-03-03"), "deposit", 50, at("2020-04-01")),
+        (2, D("2020-01-20"), "deposit", 200, at("2020-04-01")),
+        (1, D("2020-02-20"), "purchase", 40, at("2020-04-02")),  # late row for February
+        (2, D("2020-04-01"), "deposit", 10, at("2020-04-02")),
+        (3, D("2020-03-31"), "deposit", 5, at("2020-04-02")),
+    ]
+    txns = spark.createDataFrame(rows, CUSTOMER_TRANSACTIONS)
+    state = os.path.join(scratch_dir, "late")
+    incremental.apply_ledger_days(spark, state, txns, [dt.date(2020, 4, 1)])
+    incremental.apply_ledger_days(spark, state, txns, [dt.date(2020, 4, 2)])
+    got = {(r.customer_id, str(r.end_of_month)): r.closing_balance for r in incremental.stored_balances(spark, state).collect()}
+    assert got == {
+        (1, "2020-01-31"): 100,
+        (1, "2020-02-29"): 30,
+        (1, "2020-03-31"): 80,
+        (2, "2020-01-31"): 200,
+        (2, "2020-04-30"): 210,
+        (3, "2020-03-31"): 5,
+    }
+    assert_same_rows(
+        spark_rows(incremental.stored_balances(spark, state)),
+        spark_rows(ledger.monthly_closing_balances(txns)),
+        "late row",
+    )
