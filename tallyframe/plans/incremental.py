@@ -84,9 +84,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str = "bucket") -> None:
-    """Replace the folders of ``path`` for the ``column`` values present in ``df``; keep the rest."""
+    """Replace the folders of ``path`` for the ``column`` values present in ``df``; keep the rest.
+
+    The rebalance hint groups rows by ``column`` so each folder gets few
+    files, while adaptive execution still splits a folder too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -191,8 +196,8 @@ def merge_monthly_nets(
             "end_of_month",
             (F.coalesce(F.col("_opening"), F.lit(0)) + F.sum("net").over(w)).cast("bigint").alias("closing_balance"),
         )
-        .checkpoint()
     )
+    # Reads only months before ``first``, which this dynamic overwrite leaves in place.
     _overwrite_partitions(balances, balances_path, "end_of_month")
 
 
