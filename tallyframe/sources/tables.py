@@ -36,8 +36,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as Parquet at ``path``, replacing what a previous run stored there."""
+    """Store ``df`` as Parquet at ``path``, replacing what a previous run stored there.
+
+    With ``partition_by``, rows are rebalanced on those columns first, so each
+    folder gets few files while a large folder is still split across tasks.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
