@@ -118,7 +118,7 @@ def merge_words(vocabulary: Vocabulary, words: Words, new: np.ndarray) -> Encode
 class Encoder:
     """Encodes blocks of words and remembers the words of earlier blocks, up to a bound."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 250_000):
         self.vocabulary, self.remembered = vocabulary, remembered
         none = np.zeros(0, np.int64)
         self.seen = Encoded(none.astype(np.uint64), none, none, none.astype(np.int32))

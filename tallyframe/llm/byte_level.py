@@ -190,7 +190,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte runs, all from one running sum over the block."""
-    up, down = _powers(1 << max(22, len(data).bit_length()))
+    up, down = _powers(1 << max(20, len(data).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
     return mix((total[starts + sizes] - total[starts]) * down[starts] + sizes.astype(np.uint64))

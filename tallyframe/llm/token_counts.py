@@ -20,7 +20,7 @@ from tallyframe.llm.batches import add_from_text, text_bytes
 from tallyframe.llm.byte_level import Vocabulary, Words, parse_vocabulary, read_tokenizer, split_words
 
 #: Transitions and words kept by one process; beyond that they are compiled and counted anew.
-MOST_TRANSITIONS = 2_000_000
+MOST_TRANSITIONS = 1_000_000
 MOST_WORDS = 1_000_000
 
 
