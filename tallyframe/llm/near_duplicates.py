@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,14 @@ REGISTERS = 256
 BASE = 1.005
 #: Registers in a band. Two sets of similarity 0.75 miss each other in all 51 bands once in a million pairs.
 BAND = 5
-#: A pair is dropped unverified when its estimate is this far below the limit, over five standard errors.
-MARGIN = 0.2
+#: A pair is dropped unverified when its estimate is this far below the limit, more than four standard errors.
+MARGIN = 0.12
 #: Partners that a text is compared with in each round of merging groups.
 FANS = (1, 2, 4)
+#: Texts of one bucket that meet in one task, twice over.
+MEETING = 500
+#: Texts in a bucket whose pairs are joined instead.
+FEW = 12
 
 
 def sketches(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -91,10 +96,11 @@ def _described(docs: DataFrame, shingle: int, with_set: bool) -> DataFrame:
 
 
 def _band_key(registers: np.ndarray, band: int) -> np.ndarray:
+    """Hash of the registers of a band, with the band's number in the last six bits."""
     key = np.full(len(registers), band + 1, np.uint64)
     for i in range(band * BAND, (band + 1) * BAND):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + registers[:, i].astype(np.uint64))
-    return key
+    return key << np.uint64(6) | np.uint64(band)
 
 
 def _verified(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -108,16 +114,19 @@ def _verified(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame
             for registers, shingles, r, s in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
                 n, m = len(shingles) // 6, len(s) // 6
                 guess = likely_similarity(np.frombuffer(registers, np.uint16), np.frombuffer(r, np.uint16), n, m)
-                shared = 0
-                if guess >= percent / 100 - MARGIN:
-                    both = np.sort(np.concatenate([_unpacked(shingles), _unpacked(s)]))
-                    shared = int((both[1:] == both[:-1]).sum())
-                found.append(100 * shared >= percent * (n + m - shared))
+                found.append(guess >= percent / 100 - MARGIN and _similar(_unpacked(shingles), _unpacked(s), percent))
             yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     return both.mapInArrow(run, "a long, b long")
 
 
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets, as arrays of different values, share at least ``percent`` of their union."""
+    both = np.sort(np.concatenate([a, b]))
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _unpacked(packed: bytes) -> np.ndarray:
     wide = np.zeros((len(packed) // 6, 8), np.uint8)
     wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
@@ -125,8 +134,18 @@ def _unpacked(packed: bytes) -> np.ndarray:
 
 
 def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: int, fan: int) -> tuple[DataFrame, DataFrame]:
-    """Compares each text with centres of its buckets; returns the links and the members under their new groups."""
+    """Compares each text with centres of its buckets; returns the links and the members under their new groups.
+
+    In even turns the centre of a bucket is the text that meets the most others in all of its
+    buckets: the original of a group of edited copies, which is closer to each than they are to
+    one another. In odd turns it is any text of the bucket.
+    """
     order: Column = F.xxhash64("id", F.lit(turn))
+    if turn % 2 == 0:
+        crowds = members.groupBy("key").agg(F.count("*").alias("crowd"))
+        met = members.join(crowds, "key").groupBy("id").agg(F.sum("crowd").alias("met"))
+        members = members.join(met, "id")
+        order = F.struct(-F.col("met"), "id")
     centres = members.groupBy("key").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(F.struct("id", "group"), order).alias("centre")
     ).where("low <> high")
@@ -144,6 +163,51 @@ def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: i
     return links, members
 
 
+def _links_across_groups(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The remaining links (a, b): every two texts that share a bucket and are still in different groups.
+
+    The pairs of a small bucket are joined. The texts of a larger one meet in one task, or, dealt into
+    parts, any two parts do; only links leave such a task, however many texts are alike without reaching the limit.
+    """
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    members = checkpointed(members.join(sizes, "key"))
+    few = members.where(F.col("n") <= FEW)
+    x, y = few.alias("x"), few.alias("y")
+    pairs = x.join(y, F.expr("x.key = y.key and x.id < y.id and x.group <> y.group")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    parts = F.ceil(F.col("n") / MEETING).cast("int")
+    own = F.pmod(F.hash("id"), parts).alias("own")
+    dealt = members.where(F.col("n") > FEW).select("key", "id", "group", own, F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    dealt = dealt.select("key", "id", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    dealt = dealt.join(described.select("id", "registers", "shingles"), "id")
+
+    def meet(texts: pd.DataFrame) -> pd.DataFrame:
+        texts = texts.drop_duplicates("id") if texts["id"].duplicated().any() else texts
+        registers = np.frombuffer(b"".join(texts["registers"]), np.uint16).reshape(len(texts), REGISTERS)
+        ids, groups, own = (texts[c].to_numpy() for c in ("id", "group", "own"))
+        band, apart = int(texts["key"].iloc[0]) & 63, texts["i"].iloc[0] != texts["j"].iloc[0]
+        sets: dict[int, np.ndarray] = {}
+        found = []
+        for a in range(len(texts) - 1):
+            rest = np.arange(a + 1, len(texts))
+            rest = rest[(groups[rest] != groups[a]) & ((own[rest] != own[a]) if apart else True)]
+            if not len(rest):
+                continue
+            same = registers[rest] == registers[a]
+            # A pair is compared in the first band it shares, not again in the others.
+            # If that band's bucket is a small one, the pair has been joined there.
+            first = same[:, : REGISTERS // BAND * BAND].reshape(len(rest), -1, BAND).all(2).argmax(1) == band
+            likely = rest[first & (same.mean(1) >= percent / 100 - MARGIN)]
+            for b in likely:
+                for k in (a, b):
+                    if k not in sets:
+                        sets[k] = _unpacked(texts["shingles"].iloc[k])
+                if _similar(sets[a], sets[b], percent):
+                    found.append((ids[a], ids[b]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return _verified(pairs, described, percent).union(dealt.groupBy("key", "i", "j").applyInPandas(meet, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:
     """Groups of near-duplicate texts: ``id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -176,12 +240,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
         more, members = _merge_round(members, full, percent, turn, fan)
         members = checkpointed(members)
         links = links.union(more)
-    split = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
-    rest = checkpointed(members.join(split, "key"))
-    a, b = rest.alias("x"), rest.alias("y")
-    pairs = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")))
-    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    links = links.union(_verified(pairs, full, percent))
+    links = links.union(_links_across_groups(members, full, percent))
     found = connected_components(links)
     component = F.coalesce("component", "id")
     return described.join(found, "id", "left").select(

@@ -21,6 +21,8 @@ SELECTED = 64
 CANDIDATES = 128
 #: Pieces are what stands between blanks; those of more bytes are cut every eight characters.
 LONG_PIECE = 64
+#: Stands for a missing id, so that its row takes part in joins.
+NO_ID = -(1 << 63)
 
 
 def _numbered(kmers: Column) -> Column:
@@ -79,8 +81,8 @@ def fingerprint_documents(docs: DataFrame, id: str = "doc_id", text: str = "text
     other by the hash of their texts; rows without an id come last.
     """
     whole = F.coalesce(docs[text], F.lit(""))
-    texts = docs.select(docs[id].cast("long").alias("id"), whole.alias("text"))
-    texts = texts.withColumn("key", F.coalesce("id", F.lit(-(1 << 63)))).withColumn("check", F.xxhash64("text"))
+    # The same three columns serve both joins below, so the texts are shuffled once.
+    texts = docs.select(F.coalesce(docs[id].cast("long"), F.lit(NO_ID)).alias("key"), F.xxhash64(whole).alias("check"), whole.alias("text"))
     light = texts.groupBy("key", "check").agg(F.first(F.length("text")).alias("n"))
     numbered, count = number_rows(light, [F.desc("key"), F.col("check")])
     after = numbered.select(F.pmod(F.col("row") - 1, F.lit(max(count, 1))).alias("row"), F.col("key").alias("next_key"), F.col("check").alias("next_check"))
@@ -90,11 +92,11 @@ def fingerprint_documents(docs: DataFrame, id: str = "doc_id", text: str = "text
     heads = heads.groupBy("key", "check").agg(F.first("head").alias("head"))
     n = F.length("text")
     both = texts.join(heads, ["key", "check"]).select(
-        "id", "key", "check", n.cast("long").alias("n_chars"), "text",
+        "key", "check", n.cast("long").alias("n_chars"), "text",
         F.concat(F.substring("text", F.lit(1), n - F.floor(n / 3).cast("int")), "head").alias("edited"),
     )
     made = checkpointed(both.select(
-        "id", "key", "check", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        "key", "check", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         signature(F.col("text")).alias("fingerprint"), signature(F.col("edited")).alias("edited_fingerprint"),
     ))
     # Each document's fingerprint goes to the one before it.
@@ -102,5 +104,5 @@ def fingerprint_documents(docs: DataFrame, id: str = "doc_id", text: str = "text
     ahead = ahead.join(links.select("key", "check", "next_key", "next_check"), ["next_key", "next_check"])
     ahead = ahead.groupBy("key", "check").agg(F.first("next_fingerprint").alias("next_fingerprint"))
     return made.join(ahead, ["key", "check"]).select(
-        F.col("id").alias(id), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"
+        F.when(F.col("key") != NO_ID, F.col("key")).alias(id), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "next_fingerprint"
     )
