@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A day/month/year text: one- or two-digit day and month, two- or four-digit year.
-DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
+# A day/month/year text: one- or two-digit day and month, two- or four-digit year
+# but 0000, and nothing after it, not even a line break.
+DMY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|(?!0000)\d{4})\z"
 # Two-digit years from this value up belong to the 1900s, below it to the 2000s.
 TWO_DIGIT_YEAR_PIVOT = 70
 

@@ -1,27 +1,10 @@
-"""Joining a fact table to a small dimension table."""
+"""Joining a fact table to a dimension table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is proven small.
-
-    The check counts at most ``max_rows + 1`` dimension rows, so it is cheap
-    however large ``dim`` turns out to be.  Past the limit the join is left to
-    the planner (a shuffle join, with adaptive execution re-planning it at run
-    time), so a dimension that grows never gets copied to every task.
-    """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, on=on, how=how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``fact`` to ``dim``. Spark ships ``dim`` to every task if its size in bytes allows, else it shuffles both."""
+    return fact.join(dim, on=on, how=how)

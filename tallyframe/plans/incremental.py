@@ -1,17 +1,13 @@
 """Incremental maintenance of stored tables: daily merges that a scheduler runs once per day.
 
-Plain Parquet has no MERGE, so a merge rewrites whole partition folders
-(dynamic partition overwrite), and each table is laid out so a day's batch
-touches few of them.  Monthly nets and closing balances are partitioned by
-month: a day's rows nearly all fall in the current month, and a balance
-changes only from the earliest touched month on, so a daily merge rewrites
-one or two months rather than the whole history.  The current-plan table
-has one row per customer and is hash-partitioned into ``buckets`` folders
-by customer.  Rows computed from the files being replaced are checkpointed
-before the rewrite.
-
-Both jobs keep a progress table of applied batch days; a restart resumes at
-the first day not in it, and applying a day again changes nothing.
+A merge stores what each recorded day contributes (sums by customer and month,
+or the latest plan event of each customer) in a folder of that day, and the table is
+read from all of these folders. Applying a day again replaces its folder, so a
+repeated or broken-off merge changes nothing, and a late row only adds to the day it was
+recorded on.
+
+Both jobs keep a progress table of the rows seen by day. A day is applied in full
+whenever the source holds more rows of it than that, be it new or long past.
 """
 
 from __future__ import annotations
@@ -30,82 +26,40 @@ from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.events import latest_per_key
 from tallyframe.sources.tables import output_root, read_table
 
-# Number of hash folders a merged table is split into.
-DEFAULT_BUCKETS = 16
-
-NETS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("end_of_month", T.DateType()),
-        T.StructField("net", T.LongType()),
-        T.StructField("as_of_day", T.DateType()),
-    ]
-)
-BALANCES_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("end_of_month", T.DateType()),
-        T.StructField("closing_balance", T.LongType()),
-    ]
-)
-CURRENT_PLAN_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("start_date", T.DateType()),
-        T.StructField("plan_id", T.IntegerType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch_day", T.DateType())])
-
-
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    """Stable hash folder of a key."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the cluster's ``spark.checkpoint.dir`` for checkpoints; fail clearly when none is set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running incremental jobs")
-    sc.setCheckpointDir(configured)
+NETS = "customer_id long, end_of_month date, net long, part string"
+EVENTS = "customer_id long, start_date date, plan_id int, part string"
+PROGRESS = "batch_day date, n long"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType.fromDDL(schema))
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str = "bucket") -> None:
-    """Replace the folders of ``path`` for the ``column`` values present in ``df``; keep the rest.
+def _replace_parts(df: DataFrame, path: str) -> None:
+    """Replace the folders of ``path`` for the ``part`` values in ``df``; keep the rest.
 
-    The rebalance hint groups rows by ``column`` so each folder gets few
-    files, while adaptive execution still splits a folder too large for one task.
+    The rebalance hint gives each folder few files, and adaptive execution still
+    splits a folder too large for one task.
     """
     (
-        df.hint("rebalance", column)
+        df.hint("rebalance", "part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy("part")
         .parquet(path)
     )
 
 
-def applied_days(spark: SparkSession, state_dir: str) -> DataFrame:
-    return _read_or_empty(spark, posixpath.join(state_dir, "progress"), PROGRESS_SCHEMA)
+def _rows_by_day(rows: DataFrame, day: Column) -> DataFrame:
+    return rows.groupBy(day.alias("batch_day")).agg(F.count("*").alias("n"))
 
 
-def _mark_applied(spark: SparkSession, state_dir: str, days: list[dt.date]) -> None:
-    spark.createDataFrame([(d,) for d in days], PROGRESS_SCHEMA).write.mode("append").parquet(
-        posixpath.join(state_dir, "progress")
-    )
+def _mark_applied(spark: SparkSession, state_dir: str, counts: list) -> None:
+    progress = spark.createDataFrame([(r.batch_day, r.n) for r in counts], PROGRESS)
+    progress.write.mode("append").parquet(posixpath.join(state_dir, "progress"))
 
 
 def recorded_between(first: dt.date, last: dt.date, column: str = "recorded_at") -> Column:
@@ -116,115 +70,43 @@ def recorded_between(first: dt.date, last: dt.date, column: str = "recorded_at")
 
 
 def pending_days(spark: SparkSession, rows: DataFrame, day_col: Column, state_dir: str) -> list[dt.date]:
-    """Batch days present in ``rows`` and not yet applied, oldest first (one value per day)."""
-    days = rows.select(day_col.alias("batch_day")).distinct()
-    todo = days.join(applied_days(spark, state_dir), "batch_day", "left_anti").orderBy("batch_day")
-    return [r.batch_day for r in todo.collect()]
+    """Recorded days with more rows than were there when they were last applied, oldest first."""
+    seen = _read_or_empty(spark, posixpath.join(state_dir, "progress"), PROGRESS)
+    seen = seen.groupBy("batch_day").agg(F.max("n").alias("seen"))
+    todo = _rows_by_day(rows.where(day_col.isNotNull()), day_col).join(seen, "batch_day", "left")
+    return [r[0] for r in todo.where("n > coalesce(seen, 0)").select("batch_day").orderBy("batch_day").collect()]
 
 
-def merge_monthly_nets(
-    spark: SparkSession,
-    state_dir: str,
-    updates: DataFrame,
-    replace: bool,
-) -> None:
-    """Merge (customer_id, end_of_month, net, batch_day) rows into the stored nets and closing balances.
-
-    ``replace=True``: ``net`` is the month's full total (a streaming aggregate)
-    and overwrites the stored value.  ``replace=False``: ``net`` is the change
-    recorded on ``batch_day`` and is added, unless the stored row already
-    absorbed that day (``as_of_day >= batch_day``); so re-applying a day is a
-    no-op and several pending days can be merged in one pass.
-
-    Only the touched months of the nets are rewritten.  Closing balances are
-    recomputed from the earliest touched month on: each customer's opening
-    balance is their latest stored balance before that month, and a running
-    sum of the nets from there gives the new balances, so a late row revises
-    its month and every later month while earlier months stay as they are.
+def store_monthly_nets(txns: DataFrame, state_dir: str, part: Column) -> None:
+    """Store the signed totals by customer and month of some ledger rows, under the part each row belongs to.
+
+    All rows of a part must be given at once: they replace what was stored for it.
     """
-    ensure_checkpoint_dir(spark)
-    nets_path = posixpath.join(state_dir, "nets")
-    balances_path = posixpath.join(state_dir, "balances")
-    keys = ["customer_id", "end_of_month"]
-    upd = updates.select(
-        "customer_id",
-        "end_of_month",
-        F.col("net").cast("bigint").alias("net"),
-        F.col("batch_day").cast("date").alias("batch_day"),
-    )
-    touched = sorted(r.end_of_month for r in upd.select("end_of_month").distinct().collect())
-    if not touched:
-        return
-    old = _read_or_empty(spark, nets_path, NETS_SCHEMA).where(F.col("end_of_month").isin(touched))
-    if replace:
-        fresh = upd.groupBy(*keys).agg(F.sum("net").alias("_upd"), F.max("batch_day").alias("_day"))
-        net = F.coalesce(F.col("_upd"), F.col("net"))
-    else:
-        seen = old.select(*keys, "as_of_day")
-        fresh = (
-            upd.join(seen, keys, "left")
-            .where(F.col("as_of_day").isNull() | (F.col("batch_day") > F.col("as_of_day")))
-            .groupBy(*keys)
-            .agg(F.sum("net").alias("_upd"), F.max("batch_day").alias("_day"))
-        )
-        net = F.coalesce(F.col("net"), F.lit(0)) + F.coalesce(F.col("_upd"), F.lit(0))
-    merged = (
-        old.join(fresh, keys, "full_outer")
-        .select(
-            "customer_id",
-            "end_of_month",
-            net.cast("bigint").alias("net"),
-            F.greatest(F.col("as_of_day"), F.col("_day")).alias("as_of_day"),
-        )
-        .checkpoint()
-    )
-    _overwrite_partitions(merged, nets_path, "end_of_month")
-
-    first = touched[0]
-    opening = (
-        _read_or_empty(spark, balances_path, BALANCES_SCHEMA)
-        .where(F.col("end_of_month") < F.lit(first))
-        .groupBy("customer_id")
-        .agg(F.max_by("closing_balance", "end_of_month").alias("_opening"))
-    )
-    later = _read_or_empty(spark, nets_path, NETS_SCHEMA).where(F.col("end_of_month") >= F.lit(first))
-    w = Window.partitionBy("customer_id").orderBy("end_of_month").rowsBetween(Window.unboundedPreceding, 0)
-    balances = (
-        later.join(opening, "customer_id", "left")
-        .select(
-            "customer_id",
-            "end_of_month",
-            (F.coalesce(F.col("_opening"), F.lit(0)) + F.sum("net").over(w)).cast("bigint").alias("closing_balance"),
-        )
+    nets = (
+        txns.where(F.col("txn_date").isNotNull())
+        .groupBy("customer_id", F.last_day("txn_date").alias("end_of_month"), part.cast("string").alias("part"))
+        .agg(F.sum(signed_amount()).cast("bigint").alias("net"))
     )
-    # Reads only months before ``first``, which this dynamic overwrite leaves in place.
-    _overwrite_partitions(balances, balances_path, "end_of_month")
+    _replace_parts(nets, posixpath.join(state_dir, "nets"))
 
 
 def stored_balances(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained monthly closing balances."""
-    return _read_or_empty(spark, posixpath.join(state_dir, "balances"), BALANCES_SCHEMA).select(
-        "customer_id", "end_of_month", "closing_balance"
-    )
+    """The monthly closing balances of all stored parts."""
+    nets = _read_or_empty(spark, posixpath.join(state_dir, "nets"), NETS)
+    months = nets.groupBy("customer_id", "end_of_month").agg(F.sum("net").alias("net"))
+    running = Window.partitionBy("customer_id").orderBy("end_of_month").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select("customer_id", "end_of_month", F.sum("net").over(running).cast("bigint").alias("closing_balance"))
 
 
 def apply_ledger_days(spark: SparkSession, state_dir: str, txns: DataFrame, days: list[dt.date]) -> None:
-    """Merge the ledger rows recorded on ``days`` into the closing balances and mark the days applied.
-
-    Each row's change is kept with its recorded day, so a day already merged
-    into a (customer, month) is skipped if it is applied again.
-    """
+    """Store the sums of all ledger rows recorded on ``days`` and mark the days applied."""
     if not days:
         return
-    rec_day = utc_date("recorded_at")
-    window = recorded_between(min(days), max(days)) & rec_day.isin(days)
-    nets = (
-        txns.where(window & F.col("txn_date").isNotNull())
-        .groupBy("customer_id", F.last_day("txn_date").alias("end_of_month"), rec_day.alias("batch_day"))
-        .agg(F.sum(signed_amount()).alias("net"))
-    )
-    merge_monthly_nets(spark, state_dir, nets, replace=False)
-    _mark_applied(spark, state_dir, days)
+    day = utc_date("recorded_at")
+    rows = txns.where(recorded_between(min(days), max(days)) & day.isin(days))
+    counts = _rows_by_day(rows, day).collect()
+    store_monthly_nets(rows, state_dir, day)
+    _mark_applied(spark, state_dir, counts)
 
 
 def closing_balance_upsert(
@@ -233,11 +115,11 @@ def closing_balance_upsert(
     state_dir: str,
     days_per_merge: int | None = None,
 ) -> DataFrame:
-    """Merge every not yet applied recorded-day batch of the ledger, oldest first; return the balances.
+    """Merge every recorded day of the ledger that has new rows, oldest first; return the balances.
 
-    Run daily, this merges one day.  After a stop it catches up on all
-    pending days, ``days_per_merge`` at a time (all at once by default); the
-    result is the same as merging them one by one.
+    Run daily, this merges one day and those that got late deliveries. After a
+    stop it catches up on all pending days, ``days_per_merge`` at a time (all at once
+    by default); the result is the same as merging them one by one.
     """
     txns = read_table(spark, base_dir, "customer_transactions")
     pending = pending_days(spark, txns, utc_date("recorded_at"), state_dir)
@@ -247,30 +129,18 @@ def closing_balance_upsert(
     return stored_balances(spark, state_dir)
 
 
-def apply_plan_days(
-    spark: SparkSession, state_dir: str, subs: DataFrame, days: list[dt.date], buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge the plan events recorded on ``days`` into the current-plan table and mark the days applied.
-
-    The stored row and the new rows compete on (start_date, plan_id); the
-    greater wins, so a late event never replaces a later one, the order of
-    days does not matter and re-applying a day changes nothing.
-    """
+def apply_plan_days(spark: SparkSession, state_dir: str, subs: DataFrame, days: list[dt.date]) -> None:
+    """Store each customer's latest plan event among those recorded on each of ``days`` and mark the days applied."""
     if not days:
         return
-    ensure_checkpoint_dir(spark)
-    path = posixpath.join(state_dir, "current_plan")
-    rec_day = utc_date("recorded_at")
-    window = recorded_between(min(days), max(days)) & rec_day.isin(days)
-    events = subs.where(window & F.col("plan_id").isNotNull() & F.col("start_date").isNotNull()).select(
-        "customer_id", "start_date", "plan_id", bucket_of("customer_id", buckets).alias("bucket")
-    )
-    touched = sorted(r.bucket for r in events.select("bucket").distinct().collect())
-    if touched:
-        old = _read_or_empty(spark, path, CURRENT_PLAN_SCHEMA).where(F.col("bucket").isin(touched))
-        merged = latest_per_key(old.unionByName(events), ["bucket", "customer_id"], ["start_date", "plan_id"], [])
-        _overwrite_partitions(merged.checkpoint(), path)
-    _mark_applied(spark, state_dir, days)
+    day = utc_date("recorded_at")
+    rows = subs.where(recorded_between(min(days), max(days)) & day.isin(days))
+    counts = _rows_by_day(rows, day).collect()
+    events = rows.where(F.col("plan_id").isNotNull() & F.col("start_date").isNotNull())
+    events = events.select("customer_id", "start_date", "plan_id", day.cast("string").alias("part"))
+    latest = latest_per_key(events, ["part", "customer_id"], ["start_date", "plan_id"], [])
+    _replace_parts(latest, posixpath.join(state_dir, "plan_events"))
+    _mark_applied(spark, state_dir, counts)
 
 
 def current_plan_upsert(
@@ -278,15 +148,18 @@ def current_plan_upsert(
     base_dir: str,
     state_dir: str,
     days_per_merge: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge every pending recorded-day batch of plan events; return the current plan per customer."""
+    """Merge every recorded day of plan events that has new rows; return the current plan per customer.
+
+    Stored events compete on (start_date, plan_id) and the greater wins, so the order of days does not matter.
+    """
     subs = read_table(spark, base_dir, "subscriptions")
     pending = pending_days(spark, subs, utc_date("recorded_at"), state_dir)
     step = days_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
-        apply_plan_days(spark, state_dir, subs, pending[i : i + step], buckets)
-    current = _read_or_empty(spark, posixpath.join(state_dir, "current_plan"), CURRENT_PLAN_SCHEMA)
+        apply_plan_days(spark, state_dir, subs, pending[i : i + step])
+    events = _read_or_empty(spark, posixpath.join(state_dir, "plan_events"), EVENTS)
+    current = latest_per_key(events.drop("part"), ["customer_id"], ["start_date", "plan_id"], [])
     plans = read_table(spark, base_dir, "plans").select("plan_id", "plan_name")
     named = join_dimension(current, plans, "plan_id", "left")
     return named.select("customer_id", "plan_id", "plan_name", "start_date")

@@ -1,14 +1,8 @@
 -- demographic_yearly_share: reference result in DuckDB SQL over the input tables.
 -- needs: clean_weekly_sales
-WITH yearly AS (SELECT calendar_year, demographic, SUM(sales) AS s FROM clean_weekly_sales GROUP BY 1, 2),
-pivoted AS (SELECT calendar_year,
-                   MAX(CASE WHEN demographic = 'Couples' THEN s END) AS couples,
-                   MAX(CASE WHEN demographic = 'Families' THEN s END) AS families,
-                   MAX(CASE WHEN demographic = 'unknown' THEN s END) AS unknown,
-                   SUM(s) AS total
-            FROM yearly GROUP BY 1)
-SELECT calendar_year,
-       CAST(sign((CAST(couples AS HUGEINT) * 10000)) * sign(CAST(total AS HUGEINT)) * ((2 * abs((CAST(couples AS HUGEINT) * 10000)) + abs(CAST(total AS HUGEINT))) // nullif(2 * abs(CAST(total AS HUGEINT)), 0)) AS DOUBLE) / 100 AS couples_percentage,
-       CAST(sign((CAST(families AS HUGEINT) * 10000)) * sign(CAST(total AS HUGEINT)) * ((2 * abs((CAST(families AS HUGEINT) * 10000)) + abs(CAST(total AS HUGEINT))) // nullif(2 * abs(CAST(total AS HUGEINT)), 0)) AS DOUBLE) / 100 AS Families_percentage,
-       CAST(sign((CAST(unknown AS HUGEINT) * 10000)) * sign(CAST(total AS HUGEINT)) * ((2 * abs((CAST(unknown AS HUGEINT) * 10000)) + abs(CAST(total AS HUGEINT))) // nullif(2 * abs(CAST(total AS HUGEINT)), 0)) AS DOUBLE) / 100 AS unknown_percentage
-FROM pivoted
+SELECT calendar_year, CAST(sign((CAST(two AS HUGEINT) * 10000)) * sign(CAST(total AS HUGEINT)) * ((2 * abs((CAST(two AS HUGEINT) * 10000)) + abs(CAST(total AS HUGEINT))) // nullif(2 * abs(CAST(total AS HUGEINT)), 0)) AS DOUBLE) / 100 AS couples_percentage,
+       CAST(sign((CAST(more AS HUGEINT) * 10000)) * sign(CAST(total AS HUGEINT)) * ((2 * abs((CAST(more AS HUGEINT) * 10000)) + abs(CAST(total AS HUGEINT))) // nullif(2 * abs(CAST(total AS HUGEINT)), 0)) AS DOUBLE) / 100 AS Families_percentage,
+       CAST(sign((CAST(rest AS HUGEINT) * 10000)) * sign(CAST(total AS HUGEINT)) * ((2 * abs((CAST(rest AS HUGEINT) * 10000)) + abs(CAST(total AS HUGEINT))) // nullif(2 * abs(CAST(total AS HUGEINT)), 0)) AS DOUBLE) / 100 AS unknown_percentage
+FROM (SELECT calendar_year, SUM(sales) AS total, SUM(sales) FILTER (demographic = 'Couples') AS two,
+             SUM(sales) FILTER (demographic = 'Families') AS more, SUM(sales) FILTER (demographic = 'unknown') AS rest
+      FROM clean_weekly_sales GROUP BY ALL) AS sums

@@ -1,18 +1,14 @@
 -- node_days_percentiles: reference result in DuckDB SQL over the input tables.
-WITH totals AS (SELECT r.region_name, n.customer_id, n.node_id,
-                       SUM(date_diff('day', n.start_date, n.end_date)) AS total
-                FROM customer_nodes n JOIN regions r ON n.region_id = r.region_id
-                WHERE n.end_date IS NOT NULL AND n.end_date <> DATE '9999-12-31' GROUP BY 1, 2, 3),
-
-ordered AS (SELECT region_name, total AS v,
-                   row_number() OVER (PARTITION BY region_name ORDER BY total) AS rn,
-                   COUNT(*) OVER (PARTITION BY region_name) AS n
-            FROM totals),
-sizes AS (SELECT DISTINCT region_name, n FROM ordered),
-ranks AS (SELECT region_name, 'Median' AS metric, (n + 1) // 2 AS rk, 1 AS ord FROM sizes
-          UNION ALL SELECT region_name, '80th Percentile', (8 * n + 5) // 10, 2 FROM sizes
-          UNION ALL SELECT region_name, '95th Percentile', (95 * n + 50) // 100, 3 FROM sizes),
-firsts AS (SELECT *, row_number() OVER (PARTITION BY region_name, rk ORDER BY ord) AS first FROM ranks)
-SELECT f.region_name, f.metric, CAST(o.v AS BIGINT) AS value
-FROM firsts f JOIN ordered o ON o.region_name IS NOT DISTINCT FROM f.region_name AND o.rn = f.rk
-WHERE f.first = 1
+-- Each region's totals in one sorted list; a rank that an earlier metric has taken is not listed again.
+WITH lists AS (
+  SELECT region_name, list(days ORDER BY days) AS sorted, len(sorted) AS n
+  FROM (SELECT region_name, SUM(end_date - start_date) AS days
+        FROM customer_nodes JOIN regions USING (region_id)
+        WHERE end_date < DATE '9999-12-31' GROUP BY region_name, customer_id, node_id) AS stays
+  GROUP BY region_name)
+SELECT region_name, 'Median' AS metric, CAST(sorted[(n + 1) // 2] AS BIGINT) AS value FROM lists
+UNION ALL
+SELECT region_name, '80th Percentile', CAST(sorted[(8 * n + 5) // 10] AS BIGINT) FROM lists WHERE (8 * n + 5) // 10 <> (n + 1) // 2
+UNION ALL
+SELECT region_name, '95th Percentile', CAST(sorted[(95 * n + 50) // 100] AS BIGINT) FROM lists
+WHERE (95 * n + 50) // 100 NOT IN ((n + 1) // 2, (8 * n + 5) // 10)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.calendar import month_key, utc_date
-from tallyframe.functions.ledger import normalized_type, signed_amount
-from tallyframe.plans.incremental import merge_monthly_nets, stored_balances
+from tallyframe.functions.ledger import normalized_type
+from tallyframe.plans.incremental import store_monthly_nets, stored_balances
 from tallyframe.plans.sales import CLEAN_COLUMNS, clean_weekly_sales
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS, SUBSCRIPTIONS, WEEKLY_SALES
 
@@ -101,15 +101,6 @@ def run_trial_starts(spark: SparkSession, source_dir: str, sink_dir: str, checkp
 # Monthly closing balances ------------------------------------------------------
 
 
-def monthly_net_updates(stream: DataFrame) -> DataFrame:
-    """Running signed total per (customer, month) of all dated ledger rows seen so far."""
-    return (
-        stream.where(F.col("txn_date").isNotNull())
-        .groupBy("customer_id", F.last_day("txn_date").alias("end_of_month"))
-        .agg(F.sum(signed_amount()).cast("bigint").alias("net"))
-    )
-
-
 def start_closing_balances(
     spark: SparkSession,
     source_dir: str,
@@ -120,19 +111,16 @@ def start_closing_balances(
 ) -> StreamingQuery:
     """Maintain monthly closing balances under ``state_dir`` from the ledger stream.
 
-    The streaming aggregate holds each (customer, month) total; a micro-batch
-    merges the changed totals into the stored nets and recomputes the
-    balances of the touched customers' folders, so a late row revises its
-    month and every later month.  Totals replace stored values, so a
-    replayed batch changes nothing.
+    Each micro-batch stores its own sums by customer and month in a folder named by
+    the batch, and the balances are read from all of them. The stream keeps no state, a
+    late row revises its month and every later one, and a replayed batch replaces itself.
     """
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        merge_monthly_nets(spark, state_dir, batch.withColumn("batch_day", F.lit(None).cast("date")), replace=True)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_monthly_nets(batch, state_dir, F.lit(f"batch-{batch_id}"))
 
-    use_disk_state(spark)
-    updates = monthly_net_updates(_source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files))
-    return _start(updates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir, once)
+    rows = _source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files)
+    return _start(rows.writeStream.foreachBatch(store), checkpoint_dir, once)
 
 
 def run_closing_balances(
@@ -225,8 +213,3 @@ def run_clean_weekly_sales(
 ) -> DataFrame:
     _run(start_clean_weekly_sales(spark, source_dir, sink_dir, checkpoint_dir, once=True, max_files=max_files))
     return read_clean_weekly_sales(spark, sink_dir)
-
-
-def sink_paths(root: str, job: str) -> tuple[str, str]:
-    """Conventional ``(sink, checkpoint)`` folders of a job under ``root``."""
-    return posixpath.join(root, job, "sink"), posixpath.join(root, job, "checkpoint")

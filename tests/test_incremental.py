@@ -93,3 +93,31 @@ def test_late_row_revises_its_month_and_later_months_only(spark, scratch_dir):
         spark_rows(ledger.monthly_closing_balances(txns)),
         "late row",
     )
+
+
+def test_rows_added_to_applied_and_earlier_days_are_merged(spark, scratch_dir):
+    # Made-up rows: after 7 January was merged, one more row arrives for it and one for the day before.
+    def at(day):
+        return dt.datetime(2020, 1, day, 12, tzinfo=dt.timezone.utc)
+
+    base, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    table = os.path.join(base, "customer_transactions.parquet")
+    schema = "customer_id long, txn_date date, txn_type string, txn_amount long, recorded_at timestamp"
+    row = lambda amount, day: (1, dt.date(2020, 1, 5), "deposit", amount, at(day))
+    spark.createDataFrame([row(100, 7)], schema).write.parquet(table)
+    assert [r.closing_balance for r in incremental.closing_balance_upsert(spark, base, state).collect()] == [100]
+    spark.createDataFrame([row(10, 6), row(6, 7)], schema).write.mode("append").parquet(table)
+    assert [r.closing_balance for r in incremental.closing_balance_upsert(spark, base, state).collect()] == [116]
+
+
+def test_merge_broken_off_before_it_was_marked_is_repeated(spark, scratch_dir, monkeypatch):
+    base, state = data_dir("odd"), os.path.join(scratch_dir, "state")
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_mark_applied", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        try:
+            incremental.closing_balance_upsert(spark, base, state)
+        except RuntimeError:
+            pass
+    txns = read_table(spark, base, "customer_transactions")
+    result = incremental.closing_balance_upsert(spark, base, state)
+    assert_same_rows(spark_rows(result), spark_rows(ledger.monthly_closing_balances(txns)), "after a stop")
