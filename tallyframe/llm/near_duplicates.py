@@ -25,7 +25,7 @@ BAND = 5
 MARGIN = 0.12
 #: Partners that a text is compared with in each round of merging groups.
 FANS = (1, 2, 4)
-#: Texts of one bucket that meet in one task, twice over.
+#: Texts of one meeting that are compared in one task, twice over.
 MEETING = 500
 #: Texts in a bucket whose pairs are joined instead.
 FEW = 12
@@ -133,6 +133,12 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _with_met(members: DataFrame) -> DataFrame:
+    """``members`` with ``met``, the number of texts that a text meets in all of its buckets."""
+    crowds = members.groupBy("key").agg(F.count("*").alias("crowd"))
+    return members.join(members.join(crowds, "key").groupBy("id").agg(F.sum("crowd").alias("met")), "id")
+
+
 def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: int, fan: int) -> tuple[DataFrame, DataFrame]:
     """Compares each text with centres of its buckets; returns the links and the members under their new groups.
 
@@ -142,9 +148,7 @@ def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: i
     """
     order: Column = F.xxhash64("id", F.lit(turn))
     if turn % 2 == 0:
-        crowds = members.groupBy("key").agg(F.count("*").alias("crowd"))
-        met = members.join(crowds, "key").groupBy("id").agg(F.sum("crowd").alias("met"))
-        members = members.join(met, "id")
+        members = _with_met(members)
         order = F.struct(-F.col("met"), "id")
     centres = members.groupBy("key").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(F.struct("id", "group"), order).alias("centre")
@@ -164,48 +168,44 @@ def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: i
 
 
 def _links_across_groups(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
-    """The remaining links (a, b): every two texts that share a bucket and are still in different groups.
+    """Links (a, b) that join all groups whose texts share a bucket and are similar.
 
-    The pairs of a small bucket are joined. The texts of a larger one meet in one task, or, dealt into
-    parts, any two parts do; only links leave such a task, however many texts are alike without reaching the limit.
+    The pairs of a small bucket are joined. Larger buckets with the same hub, the text that meets
+    the most others, hold much the same texts, which therefore come together once for all of them: in one
+    task or, dealt into parts, any two parts in one. Only links leave such a task, however many texts are
+    alike without reaching the limit.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    members = checkpointed(members.join(sizes, "key"))
+    members = checkpointed(members.join(sizes.select("key", "n"), "key"))
     few = members.where(F.col("n") <= FEW)
     x, y = few.alias("x"), few.alias("y")
     pairs = x.join(y, F.expr("x.key = y.key and x.id < y.id and x.group <> y.group")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    many = members.where(F.col("n") > FEW).select("key", "id", "group")
+    hubs = _with_met(many).groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
+    meetings = checkpointed(many.join(hubs, "key").select("hub", "id", "group").distinct())
     parts = F.ceil(F.col("n") / MEETING).cast("int")
-    own = F.pmod(F.hash("id"), parts).alias("own")
-    dealt = members.where(F.col("n") > FEW).select("key", "id", "group", own, F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    dealt = dealt.select("key", "id", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    dealt = meetings.join(meetings.groupBy("hub").agg(F.count("*").alias("n")), "hub")
+    dealt = dealt.select("hub", "id", "group", F.pmod(F.hash("id"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    dealt = dealt.select("hub", "id", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     dealt = dealt.join(described.select("id", "registers", "shingles"), "id")
 
     def meet(texts: pd.DataFrame) -> pd.DataFrame:
-        texts = texts.drop_duplicates("id") if texts["id"].duplicated().any() else texts
         registers = np.frombuffer(b"".join(texts["registers"]), np.uint16).reshape(len(texts), REGISTERS)
-        ids, groups, own = (texts[c].to_numpy() for c in ("id", "group", "own"))
-        band, apart = int(texts["key"].iloc[0]) & 63, texts["i"].iloc[0] != texts["j"].iloc[0]
-        sets: dict[int, np.ndarray] = {}
+        ids, groups, own, packed = (texts[c].to_numpy(copy=True) for c in ("id", "group", "own", "shingles"))
+        apart = texts["i"].iloc[0] != texts["j"].iloc[0]
         found = []
         for a in range(len(texts) - 1):
             rest = np.arange(a + 1, len(texts))
             rest = rest[(groups[rest] != groups[a]) & ((own[rest] != own[a]) if apart else True)]
-            if not len(rest):
-                continue
-            same = registers[rest] == registers[a]
-            # A pair is compared in the first band it shares, not again in the others.
-            # If that band's bucket is a small one, the pair has been joined there.
-            first = same[:, : REGISTERS // BAND * BAND].reshape(len(rest), -1, BAND).all(2).argmax(1) == band
-            likely = rest[first & (same.mean(1) >= percent / 100 - MARGIN)]
+            likely = rest[(registers[rest] == registers[a]).mean(1) >= percent / 100 - MARGIN]
             for b in likely:
-                for k in (a, b):
-                    if k not in sets:
-                        sets[k] = _unpacked(texts["shingles"].iloc[k])
-                if _similar(sets[a], sets[b], percent):
+                # Groups that a link has just joined need no other one.
+                if groups[b] != groups[a] and _similar(_unpacked(packed[a]), _unpacked(packed[b]), percent):
                     found.append((ids[a], ids[b]))
+                    groups[groups == groups[b]] = groups[a]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return _verified(pairs, described, percent).union(dealt.groupBy("key", "i", "j").applyInPandas(meet, "a long, b long"))
+    return _verified(pairs, described, percent).union(dealt.groupBy("hub", "i", "j").applyInPandas(meet, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:
