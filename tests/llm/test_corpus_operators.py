@@ -122,7 +122,13 @@ def groups(texts):
     return group, [len(s) for s in sets]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("early", [True, False], ids=["groups merged first", "large buckets alone"])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, early):
+    if not early:
+        # No group is merged before the last step, which deals its meetings into many parts.
+        monkeypatch.setattr(near_duplicates, "FANS", ())
+        monkeypatch.setattr(near_duplicates, "FEW", 3)
+        monkeypatch.setattr(near_duplicates, "MEETING", 15)
     rng = random.Random(11)
     texts = [None, "", "short text", "Short  TEXT"]
     for _ in range(4):
