@@ -1,21 +1,23 @@
 """Personal data in texts: fixed patterns, and identifiers that their contexts give away.
 
-E-mail addresses, IP addresses, card and phone numbers found by pattern are seeds. The word
-before a seed together with the seed's shape is a lexical pattern. Patterns and the tokens they
-occur with form a graph, over which confidence spreads in turns: a pattern is as good as
-its tokens, a token as good as its best pattern. Tokens of confident patterns are
-identifiers too, although no fixed pattern knows them.
+E-mail addresses, IP addresses, card and phone numbers found by pattern are seeds. The words
+before and after a seed, each alone and both together, are lexical patterns, whatever the seed
+looks like. Patterns and the tokens beside their words form a graph, over which confidence
+spreads in turns: a pattern is as good as its tokens, a token as good as its best pattern.
+Tokens of confident patterns are identifiers too, in forms that no fixed pattern knows, such
+as local phone numbers and account numbers.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.checkpoints import checkpointed
-from tallyframe.llm.words import BREAKS
+from tallyframe.llm.words import BREAKS, bound
 
 KINDS = ("email", "ip", "card", "phone")
 # Each pattern starts where a run of its characters does, or where the last match ended (\G),
@@ -28,8 +30,21 @@ PATTERNS = {
 }
 #: Text that must occur for a pattern to match.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Tokens with a digit or an @ sign, each with the word before it.
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Stands for every character of a seed while other tokens are sought; Unicode keeps it out of texts.
+SEED = "\ufdd0"
+_INSIDE = r"[\p{L}\p{M}0-9@._%+#/-]"
+# A number without letters, to the end of its word.
+_NUMBER = r"[+(]{0,2}+[0-9]++(?:[()./-]{1,2}+[0-9]++)*+\)?+(?![()._%+#/-]*+[\p{L}\p{M}0-9@])"
+#: Seeds; groups of hexadecimal digits between colons; numbers, also in groups with a blank between; other words with a
+#: digit or an @ sign; and the end of the text. Each starts where a run of its characters does, so that a long run is read once.
+TOKEN = (
+    rf"{SEED}++|(?<!{_INSIDE})(?:[0-9A-Fa-f]{{1,4}}+(?:::?+[0-9A-Fa-f]{{1,4}}+){{2,}}+(?!{_INSIDE})"
+    rf"|{_NUMBER}(?:\x20{_NUMBER})*+|[\p{{L}}\p{{M}}._%+#/-]*+[0-9@]{_INSIDE}*+)|\z"
+)
+#: What may stand between a token and the words beside it.
+AROUND = " " + string.punctuation
+#: Shorter tokens, such as years and version numbers, need the words on both sides: one word is no sign of an identifier.
+LONG = 6
 SPAN = "array<struct<kind: string, start: int, end: int>>"
 #: Turns of scoring; weight of doubt against a rare pattern; confidence that makes a token an identifier.
 TURNS = 3
@@ -88,44 +103,51 @@ def known_spans(text: Column) -> Column:
 
 
 def _tokens(text: Column, spans: Column) -> Column:
-    """Identifier-like tokens with their place, their lexical pattern and the kind of the seed inside, if any.
+    """Identifier-like tokens with their place, their lexical patterns and, for a known span, its kind as ``seed``.
 
-    A token that shares only a part with a known span, such as one word of a phone number, is left out.
+    A known span is one token, blanks included. Tokens without a pattern are left out.
     """
-    characters = "0123456789" + "".join(chr(c) for c in [*range(97, 123), *range(65, 91)])
-
-    def described(m: Column) -> Column:
-        token = F.rtrim(m["found"], F.lit(".,;:!?)\"'"))
-        shape = F.regexp_replace(F.translate(token, characters, "9" * 10 + "a" * 26 + "A" * 26), "(a|A)\\1+", "$1")
-        before = F.lower(F.substring_index(F.rtrim(F.translate(m["gap"], BREAKS, " " * len(BREAKS))), " ", -1))
-        end = m["start"] + F.length(token)
-        touching = F.filter(spans, lambda s: (s["start"] < end) & (s["end"] > m["start"]))
-        whole = F.filter(touching, lambda s: (s["start"] >= m["start"]) & (s["end"] <= end))
+    hidden = F.aggregate(spans, F.translate(text, BREAKS + SEED, " " * len(BREAKS + SEED)), lambda t, s: F.overlay(t, F.repeat(F.lit(SEED), s["end"] - s["start"]), s["start"] + 1))
+
+    def described(m: Column, after: Column) -> Column:
+        seed = F.startswith(m["found"], F.lit(SEED))
+        whole = F.rtrim(m["found"], F.lit("._%+#/-()"))
+        token = F.ltrim(whole, F.lit("._%#/-"))
+        start = F.when(seed, m["start"]).otherwise(m["start"] + F.length(whole) - F.length(token))
+        end = F.when(seed, m["end"]).otherwise(start + F.length(token))
+        left = F.lower(F.substring_index(F.rtrim(m["gap"], F.lit(AROUND)), " ", -1))
+        right = F.lower(F.rtrim(F.substring_index(F.ltrim(after["gap"], F.lit(AROUND)), " ", 1), F.lit(AROUND)))
+        before, after_it = F.when(left != "", F.concat(left, F.lit(" _"))), F.when(right != "", F.concat(F.lit("_ "), right))
+        alone = end - start >= LONG
+        kind = F.get(F.filter(spans, lambda s: (s["start"] <= m["start"]) & (s["end"] > m["start"])), F.lit(0))["kind"]
         return F.struct(
-            m["start"].alias("start"), end.alias("end"), token.alias("token"), F.concat_ws(" ", before, shape).alias("pattern"),
-            F.get(whole, F.lit(0))["kind"].alias("seed"), (F.size(touching) > F.size(whole)).alias("part"),
+            start.alias("start"), end.alias("end"), F.when(seed, F.substring(text, m["start"] + 1, m["end"] - m["start"])).otherwise(token).alias("token"),
+            F.array_compact(F.array(F.when(alone, before), F.when(alone, after_it), F.concat(before, after_it))).alias("patterns"), F.when(seed, kind).alias("seed"),
         )
 
-    return F.filter(F.transform(matches(text, TOKEN), described), lambda t: ~t["part"])
+    # The match at the end of the text only holds what follows the last token.
+    tokens = bound(matches(hidden, TOKEN), lambda all: F.zip_with(all, F.slice(all, 2, F.size(all)), described))
+    return F.filter(tokens, lambda t: (F.size(t["patterns"]) > 0) & (t["end"] > t["start"]))
 
 
 def confident_patterns(tokens: DataFrame, turns: int = TURNS, confidence: float = CONFIDENT) -> DataFrame:
-    """Patterns that identifiers fill, with the commonest kind of their seeds, from rows of ``token``, ``pattern`` and ``seed``.
+    """Patterns that identifiers fill, with their score as ``worth`` and the commonest kind of their tokens, from rows of ``token``, ``pattern`` and ``seed``.
 
     A pattern's score is the mean score of its different tokens, with ``DOUBT`` tokens of score 0 added;
-    a token that is no seed takes the score of its best pattern.
+    a token that is no seed takes the score and the kind of its best pattern. So a pattern without
+    a seed counts too, if its tokens are known from others.
     """
     edges = checkpointed(tokens.groupBy("pattern", "token").agg(F.max("seed").alias("seed")))
-    score = F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0)
-    scored = edges.withColumn("score", score)
+    scored = edges.withColumn("score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0)).withColumn("kind", F.col("seed"))
     for turn in range(turns):
-        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + DOUBT)).alias("worth"), F.mode("seed", deterministic=True).alias("kind"))
+        patterns = scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + DOUBT)).alias("worth"), F.mode("kind", deterministic=True).alias("kind"))
         patterns = checkpointed(patterns.where("kind is not null"))
         if turn < turns - 1:
-            best = edges.join(patterns, "pattern").groupBy("token").agg(F.max("worth").alias("worth"))
-            scored = edges.join(best, "token", "left").withColumn("score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("worth", F.lit(0.0))))
-    return patterns.where(F.col("worth") >= confidence).select("pattern", "kind")
-
+            best = edges.where("seed is null").join(patterns, "pattern").groupBy("token").agg(F.max(F.struct("worth", "kind")).alias("best"))
+            scored = edges.join(best, "token", "left").select(
+                "pattern", F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.worth", F.lit(0.0))).alias("score"), F.coalesce("seed", "best.kind").alias("kind")
+            )
+    return patterns.where(F.col("worth") >= confidence)
 
 def find_private_data(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` with ``known_spans`` and ``private_spans``.
@@ -144,9 +166,10 @@ def find_private_data(docs: DataFrame, text: str = "text", keep: Sequence[str] =
     found = found.withColumn("known", F.when(F.col("__text").isNotNull(), known_spans(F.col("__text"))).otherwise(none))
     found = found.withColumn("tokens", F.when(F.col("__text").isNotNull(), _tokens(F.col("__text"), F.col("known"))))
     found = checkpointed(found.drop("__text").withColumn("row", F.monotonically_increasing_id()))
-    tokens = found.select("row", F.explode("tokens").alias("t")).select("row", "t.*")
+    tokens = found.select("row", F.explode("tokens").alias("t")).select("row", "t.*").withColumn("pattern", F.explode("patterns")).drop("patterns")
     patterns = confident_patterns(tokens)
-    more = tokens.where("seed is null").join(patterns, "pattern").groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
+    best = tokens.where("seed is null").join(patterns, "pattern").groupBy("row", "start", "end").agg(F.max(F.struct("worth", "kind")).alias("best"))
+    more = best.groupBy("row").agg(F.collect_list(F.struct(F.col("best.kind").alias("kind"), "start", "end")).alias("more"))
     order = F.array(*map(F.lit, KINDS))
     every = F.transform(F.concat("known", F.coalesce("more", none)), lambda s: F.struct(F.array_position(order, s["kind"]).alias("at"), s["start"].alias("start"), s["end"].alias("end")))
     spans = F.transform(F.sort_array(every), lambda s: F.struct(F.element_at(order, s["at"].cast("int")).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -158,6 +158,28 @@ def test_private_data_known_and_discovered(spark):
     assert clean.select(private_data.redacted(F.col("t"), F.col("s"))).first()[0] == "tell [EMAIL] now"
 
 
+def test_private_data_in_new_forms_is_found_by_context(spark):
+    # Made-up phone, card and account numbers.
+    texts = [f"Please call +1 (555) 010-{1000 + i} before noon" for i in range(30)]
+    luhn = lambda n: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(str(n)))) % 10 == 0
+    texts += [f"paid from 4111 1111 1111 {n % 10000} to us" for n in range(4111111111111000, 4111111111111400) if luhn(n)]
+    new = {"Please call 555 010 1999 before noon": ("phone", "555 010 1999"), "Please call (555) 010-1998, before noon": ("phone", "(555) 010-1998"),
+           "paid from 70021984 to us": ("card", "70021984"), "paid from: DE89-3704-0044, to us": ("card", "DE89-3704-0044"),
+           "Then call 555 010 1997 again": ("phone", "555 010 1997")}
+    plain = ["Please wait 20 minutes", "version 2.0 of 2021", "paid 70 to us"]
+    found = private_data.find_private_data(frame(spark, [*texts, *new, *plain])).where(F.col("doc_id") >= len(texts)).orderBy("doc_id").collect()
+    assert [[(s.kind, t[s.start : s.end]) for s in r.private_spans] for r, t in zip(found, new)] == [[x] for x in new.values()]
+    assert not any(r.known_spans for r in found) and not any(r.private_spans for r in found[len(new) :])
+
+
+def test_private_data_spreads_to_patterns_without_seeds(spark):
+    # Made-up numbers: seeds and others in one context, the others and a new one in a second context.
+    rows = [(f"seed {i}", "call _ now", "phone") for i in range(400)] + [(f"other {i}", p, None) for i in range(40) for p in ("call _ now", "member _ left")]
+    rows += [("new", "member _ left", None), ("2021", "in _ we", None)]
+    patterns = private_data.confident_patterns(spark.createDataFrame(rows, "token string, pattern string, seed string"))
+    assert sorted(map(tuple, patterns.select("pattern", "kind").collect())) == [("call _ now", "phone"), ("member _ left", "phone")]
+
+
 def test_source_mix_meets_targets(spark):
     rng = random.Random(2)
     texts = ["w " * rng.randint(1, 60) for _ in range(400)] + [None, ""]
