@@ -17,6 +17,8 @@ from tallyframe.llm.queries import tokenizer_path
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents in no language: those without a letter. The others keep their columns as they are."""
     model = languages.fit_languages(docs)
+    if not model.names:  # no labelled text to learn from, so no text can be named
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     named = languages.identify_languages(docs.withColumn("__text", docs["text"]), model, text="__text")
     return named.where("lang_pred <> 'und'").select(*docs.columns)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyframe.llm import bpe, languages, mixing, near_duplicates, order_minhash, private_data, quality, sharding, token_counts, url_rules
 from tallyframe.llm.queries import URL_RULES, tokenizer_path
 
@@ -98,6 +99,12 @@ def test_languages_on_held_out_texts(spark):
     assert [rows[i].lang_pred for i in (91, 92, 93)] == ["und"] * 3
 
 
+def test_texts_without_any_known_language_stay(spark):
+    docs = frame(spark, ["some words", "слова", "123 !", "", None])
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_url_rules(spark):
     urls = [f"https://a{i}.Example.com/{p}/x{i}?q" for i in range(40) for p in ("de", "fr")] + ["http://x.example.net/de/1", "http://example.org/en/12#a", "http://b.org", None, "no scheme", "http://notexample.org/es/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
