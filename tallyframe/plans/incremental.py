@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.calendar import utc_date
-from tallyframe.functions.ledger import signed_amount
+from tallyframe.functions.ledger import normalized_type, signed_amount
 from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.events import latest_per_key
 from tallyframe.sources.tables import output_root, read_table
 
 NETS = "customer_id long, end_of_month date, net long, part string"
 EVENTS = "customer_id long, start_date date, plan_id int, part string"
+DAY_SUMS = "day date, txn_type string, total_amount long, transaction_count long, recorded_until timestamp, part string"
+FINISHED_DAYS = "day date, txn_type string, total_amount long, transaction_count long, part string"
 PROGRESS = "batch_day date, n long"
 
 
@@ -98,6 +100,52 @@ def stored_balances(spark: SparkSession, state_dir: str) -> DataFrame:
     return months.select("customer_id", "end_of_month", F.sum("net").over(running).cast("bigint").alias("closing_balance"))
 
 
+def store_day_sums(txns: DataFrame, state_dir: str, part: str, max_late_days: int) -> None:
+    """Store the totals by day and type of the ledger rows of a part, in place of what was stored for it.
+
+    A row counts when it is recorded before ``txn_date + max_late_days + 1`` (UTC). Others only show how far recording has come.
+    """
+    on_time = utc_date("recorded_at") < F.date_add("txn_date", max_late_days + 1)
+    sums = txns.groupBy(F.col("txn_date").alias("day"), normalized_type("txn_type").alias("txn_type")).agg(
+        F.sum(F.when(on_time, F.col("txn_amount"))).cast("bigint").alias("total_amount"),
+        F.count(F.when(on_time, 1)).alias("transaction_count"),
+        F.max("recorded_at").alias("recorded_until"),
+    )
+    _replace_parts(sums.withColumn("part", F.lit(part)), posixpath.join(state_dir, "sums"))
+
+
+def _day_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "txn_type").agg(F.sum("total_amount").alias("total_amount"), F.sum("transaction_count").alias("transaction_count"))
+
+
+def finish_days(spark: SparkSession, state_dir: str, part: str, max_late_days: int | None) -> None:
+    """Write the totals of finished days that are not written yet, under ``part``.
+
+    A day is finished once a row was recorded more than ``max_late_days`` after its end; with None, every day is.
+    Of a day written before, only what has come in since is added.
+    """
+    sums = _read_or_empty(spark, posixpath.join(state_dir, "sums"), DAY_SUMS)
+    totals = _day_totals(sums.where("transaction_count > 0"))
+    if max_late_days is not None:
+        until = sums.agg(F.max("recorded_until").alias("recorded_until")).select(utc_date("recorded_until")).first()[0]
+        totals = totals.where(F.date_add("day", max_late_days + 1) <= F.lit(until))
+    path = posixpath.join(state_dir, "days")
+    written = _day_totals(_read_or_empty(spark, path, FINISHED_DAYS).where(F.col("part") != part)).alias("w")
+    same = (F.col("t.day") == F.col("w.day")) & F.col("t.txn_type").eqNullSafe(F.col("w.txn_type"))
+    new = totals.alias("t").join(written, same, "left").select(
+        "t.day", "t.txn_type",
+        (F.col("t.total_amount") - F.coalesce("w.total_amount", F.lit(0))).alias("total_amount"),
+        (F.col("t.transaction_count") - F.coalesce("w.transaction_count", F.lit(0))).alias("transaction_count"),
+        F.lit(part).alias("part"),
+    )
+    _replace_parts(new.where("transaction_count > 0"), path)
+
+
+def finished_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The totals of all days written by ``finish_days``."""
+    return _day_totals(_read_or_empty(spark, posixpath.join(state_dir, "days"), FINISHED_DAYS))
+
+
 def apply_ledger_days(spark: SparkSession, state_dir: str, txns: DataFrame, days: list[dt.date]) -> None:
     """Store the sums of all ledger rows recorded on ``days`` and mark the days applied."""
     if not days:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import posixpath
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyframe.functions.calendar import month_key, utc_date
-from tallyframe.functions.ledger import normalized_type
-from tallyframe.plans.incremental import store_monthly_nets, stored_balances
+from tallyframe.functions.calendar import month_key
+from tallyframe.plans.incremental import finish_days, finished_days, store_day_sums, store_monthly_nets, stored_balances
 from tallyframe.plans.sales import CLEAN_COLUMNS, clean_weekly_sales
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS, SUBSCRIPTIONS, WEEKLY_SALES
 
@@ -136,48 +134,36 @@ def run_closing_balances(
 MAX_LATE_DAYS = 7
 
 
-def daily_type_totals_stream(stream: DataFrame, max_late_days: int = MAX_LATE_DAYS) -> DataFrame:
-    """Finished per (day, type) totals of on-time rows, each emitted once.
+def start_daily_type_totals(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, once: bool = False, max_files: int | None = None
+) -> StreamingQuery:
+    """Add each finished day's totals to ``sink_dir`` once.
 
-    A row counts when it is recorded before ``txn_date + max_late_days + 1``
-    (UTC).  The watermark trails the latest transaction day by one day more
-    than that, so no on-time row can arrive after its day was emitted; the
-    watermark also clears finished days from the state.  At the end of
-    input a source closes the last days by sending a heartbeat row dated far
-    ahead: it moves event time forward, and its own day never closes, so it
-    is never written.
+    Arrival decides: a row counts when it is recorded before ``txn_date + MAX_LATE_DAYS + 1``
+    (UTC), and a day is finished when rows recorded from then on arrive. A row with a wrong date
+    thus closes no other day. Each micro-batch stores its sums and the days it finishes
+    in folders named by the batch, so a replayed batch replaces itself.
     """
-    delay = f"{max_late_days + 1} days"
-    timed = stream.where(F.col("txn_date").isNotNull()).withColumn(
-        "event_time", F.to_timestamp(F.col("txn_date"))
-    )
-    on_time = utc_date("recorded_at") < F.date_add(F.col("txn_date"), max_late_days + 1)
-    return (
-        timed.withWatermark("event_time", delay)
-        .where(on_time)
-        .groupBy("event_time", F.col("txn_date").alias("day"), normalized_type("txn_type").alias("txn_type"))
-        .agg(
-            F.sum("txn_amount").cast("bigint").alias("total_amount"),
-            F.count("*").cast("bigint").alias("transaction_count"),
-        )
-        .drop("event_time")
-    )
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_day_sums(batch, sink_dir, f"batch-{batch_id}", MAX_LATE_DAYS)
+        finish_days(batch.sparkSession, sink_dir, f"batch-{batch_id}", MAX_LATE_DAYS)
 
-def start_daily_type_totals(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, once: bool = False, max_files: int | None = None
-) -> StreamingQuery:
-    """Append each finished day's totals to the Parquet table ``sink_dir`` exactly once."""
-    totals = daily_type_totals_stream(_source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files))
-    writer = totals.writeStream.outputMode("append").format("parquet").option("path", sink_dir)
-    return _start(writer, checkpoint_dir, once)
+    rows = _source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files)
+    return _start(rows.writeStream.foreachBatch(store), checkpoint_dir, once)
+
+
+def close_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Write the days still open, while the stream is stopped, and return all totals.
+
+    The stream can go on afterwards: on-time rows of a closed day are added to it.
+    """
+    finish_days(spark, sink_dir, f"close-{uuid.uuid4().hex}", None)
+    return read_daily_type_totals(spark, sink_dir)
 
 
 def read_daily_type_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(sink_dir).select("day", "txn_type", "total_amount", "transaction_count")
-    except AnalysisException:
-        return spark.createDataFrame([], "day date, txn_type string, total_amount bigint, transaction_count bigint")
+    return finished_days(spark, sink_dir)
 
 
 def run_daily_type_totals(

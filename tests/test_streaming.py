@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.calendar import utc_date
 from tallyframe.plans import ledger, sales, subscriptions
+from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS
 from tallyframe.sources.tables import read_table
 from tallyframe.streaming import jobs
 
@@ -54,16 +55,29 @@ def test_daily_type_totals_emit_each_day_once(spark, scratch_dir):
     _land_by_month(txns, landing, months[: len(months) // 2])
     jobs.run_daily_type_totals(spark, landing, sink, ckpt, max_files=4)
     _land_by_month(txns, landing, months[len(months) // 2 :])
-    # A heartbeat dated far ahead closes the remaining days.
-    heartbeat = spark.createDataFrame(
-        [(0, dt.date(2999, 1, 1), None, None, dt.datetime(2999, 1, 1, tzinfo=dt.timezone.utc))], txns.schema
-    )
-    heartbeat.write.mode("append").parquet(landing)
-    result = jobs.run_daily_type_totals(spark, landing, sink, ckpt, max_files=4)
+    jobs.run_daily_type_totals(spark, landing, sink, ckpt, max_files=4)
+    result = jobs.close_daily_type_totals(spark, sink)
     assert_same_rows(spark_rows(result), spark_rows(ledger.daily_type_totals(txns)), "daily totals")
     assert result.count() == result.select("day", "txn_type").distinct().count()
 
 
+def test_daily_type_totals_close_days_by_arrival(spark, scratch_dir):
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+
+    def arrive(*rows):
+        made = [(1, day, "deposit", amount, dt.datetime.combine(recorded, dt.time(12), dt.timezone.utc)) for day, amount, recorded in rows]
+        spark.createDataFrame(made, CUSTOMER_TRANSACTIONS).coalesce(1).write.mode("append").parquet(landing)
+        return {r.day: r.total_amount for r in jobs.run_daily_type_totals(spark, landing, sink, ckpt).collect()}
+
+    first, second, future = dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2999, 1, 1)
+    assert arrive((first, 1, first), (future, 5, first)) == {}
+    assert arrive((first, 2, dt.date(2020, 1, 8)), (second, 4, second)) == {}
+    assert arrive((first, 100, dt.date(2020, 1, 9))) == {first: 3}
+    assert {r.day: r.total_amount for r in jobs.close_daily_type_totals(spark, sink).collect()} == {first: 3, second: 4, future: 5}
+    # The stream goes on after a close.
+    assert arrive((second, 8, dt.date(2020, 1, 9)), (second, 100, dt.date(2020, 1, 10))) == {first: 3, second: 12, future: 5}
+
+
 def test_clean_weekly_sales_stream_keeps_every_row_once(spark, scratch_dir):
     base = data_dir("odd")
     raw = read_table(spark, base, "weekly_sales")
