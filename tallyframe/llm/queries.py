@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import bpe, languages, mixing, near_duplicates, order_minhash, private_data, quality, sharding, token_counts, url_rules
+from tallyframe.llm import (
+    bpe, languages, mixing, near_duplicates, order_minhash, packing, private_data, quality, search, sharding, token_counts, url_rules, whitening,
+)
 
 #: Longest text, in tokens, that fits a context window.
 TOKEN_LIMIT = 512
@@ -21,9 +23,15 @@ URL_RULES = (
 )
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+#: The token that ends a document in a packed sequence.
+END_TOKEN = 1
+#: Steps of the grid that vectors are placed on for a length of 1, and the number of its origin.
+GRID = 64, 1_000_000
+
+
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A file, by default the byte-level BPE one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -109,3 +117,26 @@ def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mixture of all sources, weighed 1, 2, 3 in turn, takes from every document."""
     mixed = mixing.mix_sources(_table(spark, base_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def run_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def run_whitening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the 16 leading components, a row for each."""
+    points = _table(spark, base_dir, "embeddings").select("vec_id", whitening.grid_points(F.col("embedding"), *GRID).alias("points"))
+    model = whitening.fit_whitening(points, "points")
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.values]).cast("array<double>")
+    rows = whitening.whiten(points, model, "points").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"),
+    )
+
+
+def run_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
+    pieces = packing.cut_documents(_table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"), END_TOKEN)
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
