@@ -24,36 +24,72 @@ from tallyframe.llm.checkpoints import checkpointed
 CAPACITY = 4096
 #: Pieces that are packed together in one task. All groups are filled alike, so each leaves only a few windows part empty.
 GROUP = 1 << 17
-#: Words whose tokens a worker remembers at once.
+#: Words whose tokens a worker remembers at once, and half the runs of letters and marks.
 KNOWN_WORDS = 1 << 19
 
 
 class WordEncoder:
-    """Token ids of texts under a vocabulary whose words never reach across blanks, remembered by word."""
+    """Token ids of texts under a vocabulary that never reaches across blanks, remembered by word.
+
+    The vocabulary ignores the case of letters, always parts letters from the symbols in ``MARKS``, and
+    names the tokens that end a run of either with ``</w>``. Most words are letters with marks
+    behind them, so their runs are encoded once, many in one call, and told apart by those tokens.
+    """
+
+    MARKS = "!#$%&*+,-./:;=?"
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
+        self.runs: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         split = [(text or "").split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        if new:
-            found = self.library.encode(new, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
-            ends = (4 * np.cumsum(counts)).tolist()
-            ids = np.array(found.ids, "<u4").tobytes()
-            self.known.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
-        made = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+        if len(self.runs) > 2 * KNOWN_WORDS:
+            self.runs = {b"": b""}
+        self._learn(set().union(*split).difference(self.words))
+        made = [b"".join(map(self.words.__getitem__, words)) for words in split]
         for i, text in enumerate(texts):
             # str.split also cuts at these four separators, which the vocabulary takes for symbols.
             if text and any(c in text for c in "\x1c\x1d\x1e\x1f"):
                 made[i] = np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return made
 
+    def _learn(self, words: set[str]) -> None:
+        plain, other = [], []
+        for word in words:
+            letters = word.rstrip(self.MARKS)
+            if letters.isalpha() or not letters:
+                # Only A-Z change here: bytes have no other letters.
+                plain.append((word, letters.encode().lower(), word[len(letters) :].encode()))
+            else:
+                other.append(word)
+        new = list({letters for _, letters, _ in plain}.union(marks for _, _, marks in plain).difference(self.runs))
+        lines = [b" ".join(new[i : i + 100]).decode() for i in range(0, len(new), 100)]
+        ids = np.array([i for line in self.library.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], "<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) == len(new):
+            self.runs.update(_cut(new, ids, ends))
+            self.words.update((word, self.runs[letters] + self.runs[marks]) for word, letters, marks in plain)
+        else:  # letters that only one of Python and the library knows
+            other = list(words)
+        if other:
+            found = self.library.encode(other, is_pretokenized=True, add_special_tokens=False)
+            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(other))
+            self.words.update(_cut(other, np.array(found.ids, "<u4"), np.cumsum(counts)))
+
+
+def _cut(names: list, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
+    """Each name with its bytes of ``ids``, which follow each other and end at ``ends``."""
+    data, stops = ids.tobytes(), (4 * ends).tolist()
+    return ((name, data[start:stop]) for name, start, stop in zip(names, [0, *stops], stops, strict=False))
+
 
 @lru_cache(1)
 def _word_encoder(path: str) -> WordEncoder:

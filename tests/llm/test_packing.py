@@ -14,6 +14,7 @@ PATH = tokenizer_path("word_bpe_49k.json")
 ODD = [
     "", None, " \n\t ", "Don't  STOP", "a" * 3000, "naïve 中文 ²½ 🎉<|endoftext|>x <|ENDOFTEXT|>", "one\x1ctwo\x1f three", "é ́x y z\x85q",
     "ΣΑΣ İI ŞAŞ", "same text", "same text", "long words " * 4000, "x\x00y ﻿ z",
+    "Well, it's the end... of- -all! c++ 3.5% 'tis we'll, WE'LL. a,b <b>,, ??? é, É! \U000323b0, x\u0301.",
 ]
 
 
