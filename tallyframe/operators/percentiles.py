@@ -16,9 +16,6 @@ DEFAULT_POINTS = (
 )
 
 
-# Relative rank error of the quantile sketch that brackets each rank in large groups.
-SKETCH_ACCURACY = 10_000
-
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL matching NULL, so a NULL group keeps its rows."""
@@ -37,96 +34,54 @@ def _rank_of(n, p: float):
     return F.call_function("div", n * (2 * frac.numerator) + frac.denominator, F.lit(2 * frac.denominator))
 
 
-def _targets(sizes: DataFrame, by: list[str], points, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per (group, point) whose rank no earlier point already took: ``metric, _i, _r``."""
+def _targets(sizes: DataFrame, by: list[str], points) -> DataFrame:
+    """One row per (group, point) whose rank no earlier point already took: ``metric, _r``."""
     ranks = [_rank_of(F.col("_n"), p) for p, _ in points]
     entries = []
     for i, (_, label) in enumerate(points):
         first_with_rank = F.lit(True)
         for j in range(i):
             first_with_rank = first_with_rank & (ranks[j] != ranks[i])
-        entries.append(
-            F.when(first_with_rank, F.struct(F.lit(label).alias("metric"), F.lit(i).alias("_i"), ranks[i].alias("_r")))
-        )
-    return (
-        sizes.select(*by, "_n", *carry, F.explode(F.array(*entries)).alias("_t"))
-        .where(F.col("_t").isNotNull())
-        .select(*by, "_n", *carry, "_t.metric", "_t._i", "_t._r")
-    )
+        entries.append(F.when(first_with_rank, F.struct(F.lit(label).alias("metric"), ranks[i].alias("_r"))))
+    return sizes.select(*by, F.explode(F.array(*entries)).alias("_t")).where(F.col("_t").isNotNull()).select(*by, "_t.*")
 
 
-def _pick(rows: DataFrame, by: list[str], value: str) -> DataFrame:
-    """Keep, per (group, point), the histogram row that holds rank ``_r``.
+def _holding(counts: DataFrame, targets: DataFrame, by: list[str], order: str) -> DataFrame:
+    """The row of ``counts`` that holds rank ``_r`` of each (group, point), with ``_r`` counted from that row's start.
 
-    ``rows`` carries ``_cnt`` (rows with that value), ``_r`` (the target rank)
-    and ``_below`` (rows under the first value present, NULL for none); a
-    running count per (group, point) walks them in value order.
+    ``counts`` has a row count ``_cnt`` for each value of ``order``; a running sum walks them in that order.
     """
-    keys = by + ["metric"]
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_cnt").over(w_run)
-    counted = rows.withColumn("_cum", cum)
-    hit = (F.col("_r") > F.col("_cum") - F.col("_cnt")) & (F.col("_r") <= F.col("_cum"))
-    return counted.where(hit).select(*by, "metric", F.col(value).alias("value"))
+    run = Window.partitionBy(*by, "metric").orderBy(order)
+    walked = _join(counts, targets, by).withColumn("_upto", F.sum("_cnt").over(run))
+    left = F.col("_r") - (F.col("_upto") - F.col("_cnt"))
+    return walked.withColumn("_r", left).where((F.col("_r") > 0) & (F.col("_r") <= F.col("_cnt"))).drop("_upto", "_cnt")
 
 
 def rank_percentiles(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    points: Sequence[tuple[float, str]] = DEFAULT_POINTS,
-    accuracy: int = SKETCH_ACCURACY,
+    df: DataFrame, by: Sequence[str], value: str, points: Sequence[tuple[float, str]] = DEFAULT_POINTS
 ) -> DataFrame:
-    """The value at rank ``round(n * p)`` (halves up) of each group's ascending values.
+    """The value at rank ``round(n * p)`` (halves up) of each group's ascending whole numbers.
 
     Returns ``*by, metric, value``.  When two points land on the same rank only
     the first label in ``points`` is kept.  NULL values are ignored.
 
-    Values are first counted per (group, value), combining inside each task.
-    A small group (at most ``accuracy / 4`` values) is then walked whole with a
-    running count.  A large group is never walked whole: a mergeable quantile
-    sketch (rank error at most ``n / accuracy``) gives, for each point, two
-    values that bracket the target rank with a margin of twice that error;
-    the rows below the bracket are only counted, and the running count walks
-    the histogram rows inside it (about ``8n / accuracy`` rows).  Should a
-    bracket ever miss its rank, that group and point fall back to a walk over
-    the whole group, so the result is always exact.
+    Values are counted per (group, value) first, combining inside each task. A
+    group's range is then cut into equal slices, as many as a slice has values
+    (up to a factor of two). Counting the rows of every slice shows which one
+    holds a rank, and only the values of that slice are sorted. So no task walks more
+    than about twice the square root of a group's range, however many rows it has.
     """
     by = list(by)
-    keys = by + ["metric"]
     present = df.where(F.col(value).isNotNull())
-    hist = present.groupBy(*by, value).agg(F.count("*").alias("_cnt"))
-    margin = 3.0 / accuracy
-    fractions = []
-    for p, _ in points:
-        fractions += [max(0.0, p - margin), min(1.0, p + margin)]
-    sizes = present.groupBy(*by).agg(
-        F.count("*").alias("_n"), F.percentile_approx(F.col(value), fractions, accuracy).alias("_q")
-    )
-    targets = _targets(sizes, by, points, ["_q"])
-    small_limit = accuracy // 4
-    no_below = F.lit(None).cast("bigint").alias("_below")
-    large = (
-        targets.where(F.col("_n") > small_limit)
-        .select(
-            *by,
-            "metric",
-            "_r",
-            F.element_at("_q", F.col("_i") * 2 + 1).alias("_lo"),
-            F.element_at("_q", F.col("_i") * 2 + 2).alias("_hi"),
-        )
-    )
-    candidates = _join(hist, large, by)
-    below = (
-        candidates.where(F.col(value) < F.col("_lo")).groupBy(*keys).agg(F.sum("_cnt").alias("_below"))
-    )
-    inside = candidates.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    bracketed = _pick(_join(inside, below, keys, "left"), by, value)
-
-    missed = _join(large.select(*keys, "_r"), bracketed.select(*keys), keys, "left_anti")
-    small = targets.where(F.col("_n") <= small_limit).select(*keys, "_r")
-    walked = _pick(_join(hist, small.unionByName(missed), by).select("*", no_below), by, value)
-    return walked.unionByName(bracketed)
+    counts = present.groupBy(*by, F.col(value).cast("bigint").alias("value")).agg(F.count("*").alias("_cnt"))
+    sizes = counts.groupBy(*by).agg(F.sum("_cnt").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high"))
+    half_the_bits = F.call_function("div", F.length(F.bin(F.col("_high") - F.col("_low"))) + 1, F.lit(2)).cast("int")
+    ranges = sizes.select(*by, "_low", half_the_bits.alias("_bits"))
+    slice_of = F.call_function("shiftright", F.col("value") - F.col("_low"), F.col("_bits"))
+    sliced = _join(counts, ranges, by).select(*by, "value", "_cnt", slice_of.alias("_slice"))
+    slices = sliced.groupBy(*by, "_slice").agg(F.sum("_cnt").alias("_cnt"))
+    held = _holding(slices, _targets(sizes, by, points), by, "_slice")
+    return _holding(sliced, held, [*by, "_slice"], "value").select(*by, "metric", "value")
 
 
 def approx_percentiles(

@@ -129,6 +129,64 @@ def monthly_balances_filled(txns: DataFrame) -> DataFrame:
     )
 
 
+def monthly_average_balances(txns: DataFrame) -> DataFrame:
+    """Average, lowest and highest end-of-day balance of each customer and month, all calendar days included.
+
+    A balance holds from its day until the customer's next day with transactions. Each such
+    step is cut at month ends only and weighs as many days as it lasts in a month, so
+    no row is made for a day. Months run to the ledger's last; days before the first transaction have balance 0.
+    """
+    last_m = _dated(txns).agg(F.last_day(F.max("txn_date"))).scalar()
+    days = daily_closing_balances(txns)
+    following = F.lead("txn_date").over(Window.partitionBy("customer_id").orderBy("txn_date"))
+    steps = days.select("customer_id", "txn_date", "closing_balance", F.coalesce(following, F.date_add(last_m, 1)).alias("_until"))
+    months = F.sequence(F.trunc("txn_date", "month"), F.trunc(F.date_sub("_until", 1), "month"), F.expr("interval 1 month"))
+    parts = steps.withColumn("_m", F.explode(months))
+    held = F.datediff(F.least("_until", F.add_months("_m", 1)), F.greatest("txn_date", "_m"))
+    totals = parts.groupBy("customer_id", F.last_day("_m").alias("end_of_month")).agg(
+        F.sum(held).alias("_days"),
+        F.sum(held * F.col("closing_balance").cast("decimal(38,0)")).alias("_sum"),
+        F.min("closing_balance").alias("_low"),
+        F.max("closing_balance").alias("_high"),
+    )
+    whole = F.col("_days") == F.day("end_of_month")
+    return totals.select(
+        "customer_id",
+        "end_of_month",
+        exact_ratio("_sum", F.day("end_of_month"), 2).alias("average_balance"),
+        F.when(whole, F.col("_low")).otherwise(F.least("_low", F.lit(0))).alias("lowest_balance"),
+        F.when(whole, F.col("_high")).otherwise(F.greatest("_high", F.lit(0))).alias("highest_balance"),
+    )
+
+
+def closing_balance_history(txns: DataFrame) -> DataFrame:
+    """Month-end balances as they were known on any past day: each version with the days on which it held.
+
+    A row counts from the UTC day on which it was recorded. It changes the balance of its own
+    month and of every later month in which the customer has transactions, so the sums by (month, day recorded)
+    are handed on to those months only. A balance is known once a row of its own month is; versions that
+    change nothing are merged.
+    """
+    cells = _dated(txns).groupBy("customer_id", F.last_day("txn_date").alias("_m"), utc_date("recorded_at").alias("known_from"))
+    cells = cells.agg(F.sum(signed_amount()).alias("_net"))
+    own = F.collect_set("_m").over(Window.partitionBy("customer_id"))
+    spread = cells.withColumn("_months", own).select(
+        "customer_id", "known_from", "_net", "_m", F.explode(F.filter("_months", lambda m: m >= F.col("_m"))).alias("end_of_month")
+    )
+    changes = spread.groupBy("customer_id", "end_of_month", "known_from").agg(
+        F.sum("_net").alias("_net"), F.max(F.col("_m") == F.col("end_of_month")).alias("_own")
+    )
+    in_time = Window.partitionBy("customer_id", "end_of_month").orderBy("known_from")
+    known = changes.select(
+        "customer_id", "end_of_month", "known_from",
+        F.sum("_net").over(in_time).cast("bigint").alias("closing_balance"),
+        F.max("_own").over(in_time).alias("_known"),
+    ).where("_known")
+    before = F.lag("closing_balance").over(in_time)
+    versions = known.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col("closing_balance")))
+    return versions.select("customer_id", "end_of_month", "known_from", F.lead("known_from").over(in_time).alias("known_to"), "closing_balance")
+
+
 def first_deposit_day(txns: DataFrame) -> DataFrame:
     """Each depositor's first deposit day with that day's deposit total and count."""
     daily = (
@@ -341,3 +399,11 @@ def run_transaction_amount_bins(spark: SparkSession, base_dir: str) -> DataFrame
 
 def run_transaction_amount_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return transaction_amount_percentiles(_txns(spark, base_dir))
+
+
+def run_monthly_average_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_average_balances(_txns(spark, base_dir))
+
+
+def run_closing_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return closing_balance_history(_txns(spark, base_dir))

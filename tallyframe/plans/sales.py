@@ -186,6 +186,38 @@ def weekly_sales_bad_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+def sales_change_impact(clean: DataFrame, change_week: int = 24, weeks: int = 12) -> DataFrame:
+    """Sales in the weeks before and after a change, in total and by each dimension, every year in the same weeks.
+
+    ``change_week`` is the number of the first week with the change. Grouping sets compute the total and all
+    dimensions from one scan.
+    """
+    names = ["region", "platform", "age_band", "demographic", "customer_type"]
+    week = F.col("week_number")
+    rows = clean.where((week >= change_week - weeks) & (week < change_week + weeks))
+    sums = rows.groupingSets([["calendar_year"]] + [["calendar_year", n] for n in names], "calendar_year", *names).agg(
+        F.grouping_id().alias("_set"),
+        F.coalesce(F.sum(F.when(week < change_week, F.col("sales"))), F.lit(0)).alias("sales_before"),
+        F.coalesce(F.sum(F.when(week >= change_week, F.col("sales"))), F.lit(0)).alias("sales_after"),
+    )
+    # A grouping id has a bit for each column that is summed over, the first column's on the left.
+    by_all = 2 ** len(names) - 1
+    dimension, value = F.lit("total"), F.lit("all")
+    for i, name in enumerate(reversed(names)):
+        dimension = F.when(F.col("_set") == by_all - 2**i, name).otherwise(dimension)
+        value = F.when(F.col("_set") == by_all - 2**i, F.col(name)).otherwise(value)
+    change = F.col("sales_after") - F.col("sales_before")
+    return sums.select(
+        "calendar_year",
+        dimension.alias("dimension"),
+        value.alias("value"),
+        "sales_before",
+        "sales_after",
+        change.alias("sales_change"),
+        exact_ratio(change, F.col("sales_before"), 2, 100).alias("change_percentage"),
+    )
+
+
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_weekly_sales(read_table(spark, base_dir, "weekly_sales"))
 
@@ -236,3 +268,8 @@ def run_yearly_region_sales_growth(spark: SparkSession, base_dir: str) -> DataFr
 
 def run_weekly_sales_bad_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekly_sales_bad_dates(read_table(spark, base_dir, "weekly_sales"))
+
+
+def run_sales_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Effect of the change of 15 June 2020, in week 24."""
+    return sales_change_impact(_clean(spark, base_dir))

@@ -163,13 +163,14 @@ def test_rank_percentiles_match_sorted_lists(spark, seed):
         assert ranks and min(abs(k - p * len(vals)) for k in ranks) <= max(0.01 * len(vals), 1)
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 400])
-def test_rank_percentiles_on_large_groups_use_exact_brackets(spark, accuracy):
-    rng = random.Random(accuracy)
+@pytest.mark.parametrize("scale", [1, 10**12])
+def test_rank_percentiles_on_large_groups_and_wide_ranges(spark, scale):
+    rng = random.Random(scale)
     rows = [("big", rng.randint(-3000, 3000)) for _ in range(20_000)]
     rows += [("ties", 7) for _ in range(5_000)] + [("ties", 8) for _ in range(5_001)]
     rows += [("tiny", 1), ("tiny", 2)] + [(None, rng.randint(0, 50)) for _ in range(300)]
-    df = spark.createDataFrame(rows, "g string, v int")
+    rows = [(g, v * scale) for g, v in rows] + [("one far out", v) for v in [*range(1000), 4 * 10**18]]
+    df = spark.createDataFrame(rows, "g string, v bigint")
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)
@@ -182,5 +183,5 @@ def test_rank_percentiles_on_large_groups_use_exact_brackets(spark, accuracy):
             if r not in seen:
                 seen.add(r)
                 expected[(g, label)] = vals[r - 1]
-    got = {(r.g, r.metric): r.value for r in rank_percentiles(df, ["g"], "v", accuracy=accuracy).collect()}
+    got = {(r.g, r.metric): r.value for r in rank_percentiles(df, ["g"], "v").collect()}
     assert got == expected

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyframe.plans import allocation, ledger, sales, subscriptions
+from tallyframe.plans import allocation, billing, journeys, ledger, sales, subscriptions
 from tallyframe.plans.sql import available, reference_sql
 from tallyframe.sources import ingest
 from tallyframe.sources.tables import read_table
@@ -18,7 +19,7 @@ from tallyframe.sources.tables import read_table
 from .compare import assert_same_rows, spark_rows
 from .conftest import data_dir, duck_for
 
-MODULES = (subscriptions, allocation, ledger, sales)
+MODULES = (subscriptions, allocation, billing, journeys, ledger, sales)
 RUNNERS = {
     name[len("run_"):]: getattr(m, name) for m in MODULES for name in dir(m) if name.startswith("run_")
 }
@@ -49,6 +50,19 @@ EXTRA = {
 }
 
 
+def _held_plans(spark, base):
+    """The states of months with an event, carried to the month ends up to the next one."""
+    subs = read_table(spark, base, "subscriptions")
+    w = Window.partitionBy("customer_id").orderBy("month_end")
+    until = F.coalesce(F.date_sub(F.trunc(F.lead("month_end").over(w), "month"), 1), subs.agg(F.last_day(F.max("start_date"))).scalar())
+    held = billing.month_end_states(subs).withColumn("_until", until)
+    months = F.sequence(F.trunc("month_end", "month"), F.trunc("_until", "month"), F.expr("interval 1 month"))
+    return held.select(F.explode(F.transform(months, F.last_day)).alias("month_end"), "customer_id", F.coalesce("plan_id", F.lit(-1)).alias("plan_id"))
+
+
+EXTRA["held_plans"] = _held_plans
+
+
 def _runner(name):
     return EXTRA.get(name) or RUNNERS[name]
 
