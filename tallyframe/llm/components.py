@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.checkpoints import checkpointed
+from tallyframe.llm.checkpoints import checkpointed, in_few_parts
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,15 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = checkpointed(links.distinct())
-    before = None
+    rows, before = links.count(), None
+    few = lambda df: in_few_parts(df, 2 * rows)
+    links = few(links)
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = few(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         down = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(down, "a")
+        small = few(large.join(down, "a"))
         links = small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(down.select("a", F.col("least").alias("b")))
-        links = checkpointed(links.distinct())
+        links = checkpointed(few(links.distinct()))
         now = links.agg(F.count("*"), F.sum("a"), F.sum("b"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if now == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import binary_array, text_blocks, text_bytes
+from tallyframe.llm.batches import binary_array, ragged, text_blocks, text_bytes
 from tallyframe.llm.byte_level import mix
-from tallyframe.llm.checkpoints import checkpointed
+from tallyframe.llm.checkpoints import checkpointed, in_few_parts
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.shingles import shingle_sets
 
@@ -21,8 +21,8 @@ REGISTERS = 256
 BASE = 1.005
 #: Registers in a band. Two sets of similarity 0.75 miss each other in all 51 bands once in a million pairs.
 BAND = 5
-#: A pair is dropped unverified when its estimate is this far below the limit, more than four standard errors.
-MARGIN = 0.12
+#: A pair is dropped unverified when its estimate is this far below the limit: nine standard errors, one pair in 10 ** 18.
+MARGIN = 0.25
 #: Partners that a text is compared with in each round of merging groups.
 FANS = (1, 2, 4)
 #: Texts of one meeting that are compared in one task, twice over.
@@ -133,10 +133,11 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-def _with_met(members: DataFrame) -> DataFrame:
-    """``members`` with ``met``, the number of texts that a text meets in all of its buckets."""
+def _with_met(members: DataFrame, rows: int) -> DataFrame:
+    """``members``, of about so many rows, with ``met``, the number of texts that a text meets in all of its buckets."""
     crowds = members.groupBy("key").agg(F.count("*").alias("crowd"))
-    return members.join(members.join(crowds, "key").groupBy("id").agg(F.sum("crowd").alias("met")), "id")
+    met = in_few_parts(members.join(crowds, "key"), rows).groupBy("id").agg(F.sum("crowd").alias("met"))
+    return in_few_parts(members.join(met, "id"), rows)
 
 
 def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: int, fan: int) -> tuple[DataFrame, DataFrame]:
@@ -147,60 +148,81 @@ def _merge_round(members: DataFrame, described: DataFrame, percent: int, turn: i
     one another. In odd turns it is any text of the bucket.
     """
     order: Column = F.xxhash64("id", F.lit(turn))
+    rows = members.count()
+    members = in_few_parts(members, rows)
     if turn % 2 == 0:
-        members = _with_met(members)
+        members = _with_met(members, rows)
         order = F.struct(-F.col("met"), "id")
     centres = members.groupBy("key").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.min_by(F.struct("id", "group"), order).alias("centre")
     ).where("low <> high")
-    near = members.join(centres, "key").where("group <> centre.group")
+    near = in_few_parts(members.join(centres, "key").where("group <> centre.group"), rows)
     near = near.groupBy(F.col("id").alias("a"), F.col("centre.id").alias("b")).agg(
         F.count("*").alias("n"), F.first("group").alias("group"), F.first("centre.group").alias("other")
     )
     # The few centres that share the most buckets with a text are the likeliest partners.
-    near = near.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b", "group", "other")), False), 1, fan).alias("best"))
-    near = checkpointed(near.select("a", F.explode("best").alias("to")).select("a", "to.*"))
+    near = in_few_parts(near, rows).groupBy("a").agg(F.slice(F.sort_array(F.collect_list(F.struct("n", "b", "group", "other")), False), 1, fan).alias("best"))
+    near = checkpointed(in_few_parts(near.select("a", F.explode("best").alias("to")).select("a", "to.*"), rows))
     links = checkpointed(_verified(near, described, percent))
-    met = near.join(links, ["a", "b"])
+    met = in_few_parts(near.join(links, ["a", "b"]), rows)
     renamed = met.select(F.greatest("group", "other").alias("group"), F.least("group", "other").alias("new")).groupBy("group").agg(F.min("new").alias("new"))
     members = members.join(renamed, "group", "left").select("key", "id", F.coalesce("new", "group").alias("group"))
-    return links, members
+    return links, in_few_parts(members, rows)
 
 
 def _links_across_groups(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all groups whose texts share a bucket and are similar.
 
     The pairs of a small bucket are joined. Larger buckets with the same hub, the text that meets
-    the most others, hold much the same texts, which therefore come together once for all of them: in one
-    task or, dealt into parts, any two parts in one. Only links leave such a task, however many texts are
-    alike without reaching the limit.
+    the most others, hold much the same texts, which therefore come together once for all of them, dealt
+    into parts of which two meet in one task. Texts of the largest group among them need no
+    link to one another, so each of their parts only meets those of the other texts. Only links leave
+    such a task, however many texts are alike without reaching the limit.
     """
+    rows = members.count()
+    members = in_few_parts(members, rows)
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    members = checkpointed(members.join(sizes.select("key", "n"), "key"))
+    members = checkpointed(in_few_parts(members.join(sizes.select("key", "n"), "key"), rows))
     few = members.where(F.col("n") <= FEW)
     x, y = few.alias("x"), few.alias("y")
     pairs = x.join(y, F.expr("x.key = y.key and x.id < y.id and x.group <> y.group")).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     many = members.where(F.col("n") > FEW).select("key", "id", "group")
-    hubs = _with_met(many).groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
-    meetings = checkpointed(many.join(hubs, "key").select("hub", "id", "group").distinct())
-    parts = F.ceil(F.col("n") / MEETING).cast("int")
-    dealt = meetings.join(meetings.groupBy("hub").agg(F.count("*").alias("n")), "hub")
-    dealt = dealt.select("hub", "id", "group", F.pmod(F.hash("id"), parts).alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    dealt = dealt.select("hub", "id", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    hubs = _with_met(many, rows).groupBy("key").agg(F.max_by("id", F.struct("met", "id")).alias("hub"))
+    meetings = checkpointed(in_few_parts(in_few_parts(many.join(hubs, "key").select("hub", "id", "group"), rows).distinct(), rows))
+    largest = meetings.groupBy("hub", "group").agg(F.count("*").alias("n")).groupBy("hub").agg(
+        F.max(F.struct("n", "group")).alias("largest"), (F.sum("n") - F.max("n")).alias("others")
+    ).where("others > 0")
+    own_parts, other_parts = (F.ceil(n / MEETING).cast("int") for n in (F.col("largest.n"), F.col("others")))
+    inside = F.col("group") == F.col("largest.group")
+    # The parts of the largest group are numbered after the others, which meet all parts.
+    part = F.when(inside, other_parts + F.pmod(F.hash("id"), own_parts)).otherwise(F.pmod(F.hash("id"), other_parts))
+    met = F.sequence(F.lit(0), F.when(inside, other_parts).otherwise(other_parts + own_parts) - 1)
+    dealt = meetings.join(largest, "hub").select("hub", "id", "group", part.alias("own"), F.explode(met).alias("other"))
+    dealt = in_few_parts(dealt.select("hub", "id", "group", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), rows)
     dealt = dealt.join(described.select("id", "registers", "shingles"), "id")
 
     def meet(texts: pd.DataFrame) -> pd.DataFrame:
         registers = np.frombuffer(b"".join(texts["registers"]), np.uint16).reshape(len(texts), REGISTERS)
-        ids, groups, own, packed = (texts[c].to_numpy(copy=True) for c in ("id", "group", "own", "shingles"))
+        ids, groups, own = (texts[c].to_numpy(copy=True) for c in ("id", "group", "own"))
         apart = texts["i"].iloc[0] != texts["j"].iloc[0]
+        sizes = np.array([len(x) // 6 for x in texts["shingles"]])
+        starts = np.cumsum(sizes) - sizes
+        elements = np.unique(_unpacked(b"".join(texts["shingles"])), return_inverse=True)[1]
+        held = np.zeros(len(elements), np.int64)
         found = []
         for a in range(len(texts) - 1):
             rest = np.arange(a + 1, len(texts))
             rest = rest[(groups[rest] != groups[a]) & ((own[rest] != own[a]) if apart else True)]
             likely = rest[(registers[rest] == registers[a]).mean(1) >= percent / 100 - MARGIN]
-            for b in likely:
+            if not len(likely):
+                continue
+            own_elements = elements[starts[a] : starts[a] + sizes[a]]
+            held[own_elements] = 1
+            shared = np.add.reduceat(held[elements[ragged(starts[likely], sizes[likely])]], np.cumsum(sizes[likely]) - sizes[likely])
+            held[own_elements] = 0
+            for b in likely[100 * shared >= percent * (sizes[a] + sizes[likely] - shared)]:
                 # Groups that a link has just joined need no other one.
-                if groups[b] != groups[a] and _similar(_unpacked(packed[a]), _unpacked(packed[b]), percent):
+                if groups[b] != groups[a]:
                     found.append((ids[a], ids[b]))
                     groups[groups == groups[b]] = groups[a]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
