@@ -61,7 +61,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     budget = min(budget, total)
     if not total:
         return np.zeros(len(lengths), np.int64)
-    taken = counts * max(0, budget - KNAPSACK) // total
+    # Python's whole numbers do not overflow where many long documents meet a large budget.
+    taken = np.array([int(n) * max(0, budget - KNAPSACK) // total for n in counts], np.int64)
     left = budget - int((lengths * taken).sum())
     for i in np.argsort(-lengths):
         more = min(int(counts[i] - taken[i]), max(0, left - KNAPSACK // 2) // int(lengths[i])) if lengths[i] else 0

@@ -19,8 +19,10 @@ from tallyframe.llm.words import bound
 K = 4
 SELECTED = 64
 CANDIDATES = 128
-#: Pieces are what stands between blanks; those of more bytes are cut every eight characters.
+#: Pieces are what stands between blanks. Runs of more bytes, as in text without blanks, are read as
+#: overlapping pieces instead, one from each character, so that an edit changes only those it touches.
 LONG_PIECE = 64
+OVERLAPPING = "(?s)(?=(.{1,8}))."
 #: Stands for a missing id, so that its row takes part in joins.
 NO_ID = -(1 << 63)
 
@@ -47,7 +49,7 @@ def _minimal(hashes: Column, order: Column, count: int) -> Column:
 def signature(text: Column) -> Column:
     """Tuple hashes of a text's minimal k-mers in text order; one hash for an empty or NULL text."""
     words = F.split(F.coalesce(text, F.lit("")), " ")
-    cut = lambda w: F.when(F.octet_length(w) <= LONG_PIECE, F.array(w)).otherwise(F.regexp_extract_all(w, F.lit("(?s).{1,8}"), F.lit(0)))
+    cut = lambda w: F.when(F.octet_length(w) <= LONG_PIECE, F.array(w)).otherwise(F.regexp_extract_all(w, F.lit(OVERLAPPING), F.lit(1)))
     pieces = bound(words, lambda all_: F.when(F.exists(all_, lambda w: F.octet_length(w) > LONG_PIECE), F.flatten(F.transform(all_, cut))).otherwise(all_))
     hashes = F.transform(pieces, lambda x: F.xxhash64(x))
     kmers = bound(hashes, lambda p: F.transform(p, lambda x, i: F.xxhash64(x, *[F.get(p, i + j) for j in range(1, K)])))

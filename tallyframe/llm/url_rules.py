@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.checkpoints import checkpointed
 
+#: Share of the labelled URLs that a rule must hold for.
+SUPPORT = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -55,7 +57,30 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(names(host, r"\.", "."), names(path, "/", "/")))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.8) -> DataFrame:
+def common_tokens(labelled: DataFrame, support: float) -> dict[str, str]:
+    """Tokens in at least this share of the rows, each with the name of its class.
+
+    Tokens that occur in just the same rows form a class, named after the first of them: in
+    a rule, one says as much as all. So the names of a deep path that many URLs share count as one
+    item, not as one for every combination. Each row holds at most as many common tokens as it has tokens, which
+    bounds the list at that number divided by the support.
+    """
+    rows = labelled.select("tokens", F.xxhash64(F.monotonically_increasing_id()).alias("row"))
+    found = rows.select("row", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.bit_xor("row").alias("rows"))
+    common = found.where(F.col("n") >= support * labelled.count()).orderBy("token").collect()
+    first: dict[tuple[int, int], str] = {}
+    return {r.token: first.setdefault((r.n, r.rows), r.token) for r in common}
+
+
+def in_classes(tokens: Column, classes: dict[str, str]) -> Column:
+    """The classes of those tokens that have one."""
+    if not classes:
+        return F.array().cast("array<string>")
+    of = F.create_map(*[F.lit(x) for pair in classes.items() for x in pair])
+    return F.array_distinct(F.array_compact(F.transform(tokens, lambda t: F.try_element_at(of, t))))
+
+
+def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = 0.8) -> DataFrame:
     """Association rules from ``tokens`` to a ``verdict``: ``needs``, ``verdict``, ``confidence``, ``support``.
 
     A rule that needs more tokens than another one with the same verdict and at least its
@@ -96,10 +121,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], id: str = "page_id",
     labelled = judged.where("fixed is not null").select("tokens", F.col("fixed.verdict").alias("verdict"))
     result = judged.withColumn("mined", F.lit(None).cast("string"))
     if not labelled.isEmpty():
-        mined = checkpointed(mine_rules(labelled))
-        # Every token in a rule is in at least the rule's support of all labelled URLs, which bounds this list.
-        known = sorted(r[0] for r in mined.select(F.explode("needs")).distinct().collect())
-        judged = judged.withColumn("tokens", F.when(F.col("fixed").isNull(), F.array_intersect("tokens", F.array(*map(F.lit, known)).cast("array<string>"))))
+        classes = common_tokens(labelled, SUPPORT)
+        mined = checkpointed(mine_rules(labelled.withColumn("tokens", in_classes(F.col("tokens"), classes)), SUPPORT))
+        judged = judged.withColumn("tokens", F.when(F.col("fixed").isNull(), F.array_sort(in_classes(F.col("tokens"), classes))))
         verdicts = match_rules(judged.where("tokens is not null").select("tokens").distinct(), mined)
         result = judged.join(verdicts, "tokens", "left")
     return result.select(F.col("id").alias(id), "host", "path", F.col("fixed.name").alias("rule"), F.coalesce("fixed.verdict", "mined", F.lit(default)).alias("verdict"))
