@@ -24,19 +24,24 @@ from tallyframe.functions.calendar import utc_date
 from tallyframe.functions.ledger import normalized_type, signed_amount
 from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.events import latest_per_key
+from tallyframe.operators.intervals import merge_spells
+from tallyframe.plans.ledger import LONGEST_PAUSE, activity_spells
 from tallyframe.sources.tables import output_root, read_table
 
 NETS = "customer_id long, end_of_month date, net long, part string"
 EVENTS = "customer_id long, start_date date, plan_id int, part string"
 DAY_SUMS = "day date, txn_type string, total_amount long, transaction_count long, recorded_until timestamp, part string"
 FINISHED_DAYS = "day date, txn_type string, total_amount long, transaction_count long, part string"
+SPELLS = "customer_id long, spell_start date, spell_end date, transactions long, balance_change long, part string"
 PROGRESS = "batch_day date, n long"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], T.StructType.fromDDL(schema))
 
 
@@ -100,6 +105,17 @@ def stored_balances(spark: SparkSession, state_dir: str) -> DataFrame:
     return months.select("customer_id", "end_of_month", F.sum("net").over(running).cast("bigint").alias("closing_balance"))
 
 
+def store_spells(txns: DataFrame, state_dir: str, part: str) -> None:
+    """Store the activity spells of the ledger rows of a part, in place of what was stored for it."""
+    _replace_parts(activity_spells(txns).withColumn("part", F.lit(part)), posixpath.join(state_dir, "spells"))
+
+
+def stored_spells(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The activity spells of all stored parts: those that touch, or lie a short pause apart, are one."""
+    spells = _read_or_empty(spark, posixpath.join(state_dir, "spells"), SPELLS)
+    return merge_spells(spells, "customer_id", LONGEST_PAUSE, ["transactions", "balance_change"])
+
+
 def store_day_sums(txns: DataFrame, state_dir: str, part: str, max_late_days: int) -> None:
     """Store the totals by day and type of the ledger rows of a part, in place of what was stored for it.
 

@@ -18,7 +18,7 @@ from tallyframe.functions.exact import exact_ratio, half_away_quotient
 from tallyframe.functions.ledger import is_deposit, normalized_type, signed_amount
 from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.balances import activity_cohort, mean_of_groups, period_closing_balance, period_growth
-from tallyframe.operators.intervals import months_covered
+from tallyframe.operators.intervals import merge_spells, months_covered
 from tallyframe.operators.shares import duration_histogram
 from tallyframe.operators.percentiles import rank_percentiles
 from tallyframe.sources.tables import read_table
@@ -26,6 +26,8 @@ from tallyframe.sources.tables import read_table
 
 # Log2 of the register count of distinct-count sketches.
 HLL_LG_K = 16
+# Days without a transaction after which an account's next one starts a new spell of activity.
+LONGEST_PAUSE = 30
 
 
 def txn_type_totals(txns: DataFrame) -> DataFrame:
@@ -187,6 +189,14 @@ def closing_balance_history(txns: DataFrame) -> DataFrame:
     return versions.select("customer_id", "end_of_month", "known_from", F.lead("known_from").over(in_time).alias("known_to"), "closing_balance")
 
 
+def activity_spells(txns: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
+    """Spells of account activity: runs of transaction days at most ``pause`` days apart, with their rows and balance change."""
+    days = _dated(txns).groupBy("customer_id", F.col("txn_date").alias("spell_start"), F.col("txn_date").alias("spell_end")).agg(
+        F.count("*").alias("transactions"), F.sum(signed_amount()).cast("bigint").alias("balance_change")
+    )
+    return merge_spells(days, "customer_id", pause, ["transactions", "balance_change"])
+
+
 def first_deposit_day(txns: DataFrame) -> DataFrame:
     """Each depositor's first deposit day with that day's deposit total and count."""
     daily = (
@@ -407,3 +417,7 @@ def run_monthly_average_balances(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_closing_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return closing_balance_history(_txns(spark, base_dir))
+
+
+def run_activity_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity_spells(_txns(spark, base_dir))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.calendar import month_key
-from tallyframe.plans.incremental import finish_days, finished_days, store_day_sums, store_monthly_nets, stored_balances
+from tallyframe.plans.incremental import (
+    finish_days, finished_days, store_day_sums, store_monthly_nets, store_spells, stored_balances, stored_spells,
+)
 from tallyframe.plans.sales import CLEAN_COLUMNS, clean_weekly_sales
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS, SUBSCRIPTIONS, WEEKLY_SALES
 
@@ -128,6 +130,33 @@ def run_closing_balances(
     return stored_balances(spark, state_dir)
 
 
+# Activity spells ---------------------------------------------------------------
+
+
+def start_activity_spells(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, once: bool = False, max_files: int | None = None
+) -> StreamingQuery:
+    """Maintain each customer's spells of account activity under ``sink_dir`` from the ledger stream.
+
+    A micro-batch stores the spells of its own rows in a folder named by the batch. Reading
+    joins spells of different batches that touch, so a late row may extend a spell or make one of two, however late
+    it comes, and the stream keeps no state. A replayed batch replaces itself.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_spells(batch, sink_dir, f"batch-{batch_id}")
+
+    rows = _source(spark, source_dir, CUSTOMER_TRANSACTIONS, max_files)
+    return _start(rows.writeStream.foreachBatch(store), checkpoint_dir, once)
+
+
+def run_activity_spells(
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, max_files: int | None = None
+) -> DataFrame:
+    _run(start_activity_spells(spark, source_dir, sink_dir, checkpoint_dir, once=True, max_files=max_files))
+    return stored_spells(spark, sink_dir)
+
+
 # Daily type totals -------------------------------------------------------------
 
 # Days a row may be recorded after its transaction day has ended and still count.

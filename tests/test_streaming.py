@@ -33,9 +33,10 @@ def test_trial_starts_and_closing_balances_survive_restart(spark, scratch_dir):
     txns = read_table(spark, base, "customer_transactions")
     for table, run, expected in (
         (subs, lambda l, s, c: jobs.run_trial_starts(spark, l, s, c, max_files=3), subscriptions.monthly_trial_starts(subs)),
+        (txns, lambda l, s, c: jobs.run_activity_spells(spark, l, s, c, max_files=3), ledger.activity_spells(txns)),
         (txns, lambda l, s, c: jobs.run_closing_balances(spark, l, s, c, max_files=3), ledger.monthly_closing_balances(txns)),
     ):
-        root = os.path.join(scratch_dir, str(id(table)))
+        root = os.path.join(scratch_dir, str(id(run)))
         landing, sink, ckpt = (os.path.join(root, p) for p in ("landing", "sink", "ckpt"))
         months = _months(table)
         _land_by_month(table, landing, months[: len(months) // 2])
@@ -47,6 +48,20 @@ def test_trial_starts_and_closing_balances_survive_restart(spark, scratch_dir):
         assert_same_rows(spark_rows(run(landing, sink, ckpt)), spark_rows(expected), "idle rerun")
 
 
+def test_a_late_row_makes_one_spell_of_two(spark, scratch_dir):
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+
+    def arrive(*days):
+        made = [(1, dt.date(2020, 1, 1) + dt.timedelta(days=d), "deposit", 10, dt.datetime(2020, 9, 1, tzinfo=dt.timezone.utc)) for d in days]
+        spark.createDataFrame(made, CUSTOMER_TRANSACTIONS).coalesce(1).write.mode("append").parquet(landing)
+        rows = jobs.run_activity_spells(spark, landing, sink, ckpt).collect()
+        return sorted(((r.spell_start - dt.date(2020, 1, 1)).days, (r.spell_end - dt.date(2020, 1, 1)).days, r.transactions, r.balance_change) for r in rows)
+
+    assert arrive(0, 30, 61) == [(0, 30, 2, 20), (61, 61, 1, 10)]
+    assert arrive(92, 200) == [(0, 30, 2, 20), (61, 61, 1, 10), (92, 92, 1, 10), (200, 200, 1, 10)]
+    assert arrive(31, 15, 15) == [(0, 61, 6, 60), (92, 92, 1, 10), (200, 200, 1, 10)]
+
+
 def test_daily_type_totals_emit_each_day_once(spark, scratch_dir):
     base = data_dir("odd")
     txns = read_table(spark, base, "customer_transactions")
