@@ -1,10 +1,10 @@
 """Incremental maintenance of stored tables: daily merges that a scheduler runs once per day.
 
-A merge stores what each recorded day contributes (sums by customer and month,
-or the latest plan event of each customer) in a folder of that day, and the table is
-read from all of these folders. Applying a day again replaces its folder, so a
+The merge of balances stores the sums by customer and month of each recorded day in a folder of
+that day, and the table is read from all of these folders. Applying a day again replaces its folder, so a
 repeated or broken-off merge changes nothing, and a late row only adds to the day it was
-recorded on.
+recorded on. Plan events compete instead of adding up, so their merge just appends the
+latest of each customer: to apply a day twice does no harm.
 
 Both jobs keep a progress table of the rows seen by day. A day is applied in full
 whenever the source holds more rows of it than that, be it new or long past.
@@ -29,7 +29,7 @@ from tallyframe.plans.ledger import LONGEST_PAUSE, activity_spells
 from tallyframe.sources.tables import output_root, read_table
 
 NETS = "customer_id long, end_of_month date, net long, part string"
-EVENTS = "customer_id long, start_date date, plan_id int, part string"
+EVENTS = "customer_id long, start_date date, plan_id int"
 DAY_SUMS = "day date, txn_type string, total_amount long, transaction_count long, recorded_until timestamp, part string"
 FINISHED_DAYS = "day date, txn_type string, total_amount long, transaction_count long, part string"
 SPELLS = "customer_id long, spell_start date, spell_end date, transactions long, balance_change long, part string"
@@ -194,16 +194,15 @@ def closing_balance_upsert(
 
 
 def apply_plan_days(spark: SparkSession, state_dir: str, subs: DataFrame, days: list[dt.date]) -> None:
-    """Store each customer's latest plan event among those recorded on each of ``days`` and mark the days applied."""
+    """Add each customer's latest plan event among those recorded on ``days`` and mark the days applied."""
     if not days:
         return
     day = utc_date("recorded_at")
     rows = subs.where(recorded_between(min(days), max(days)) & day.isin(days))
     counts = _rows_by_day(rows, day).collect()
     events = rows.where(F.col("plan_id").isNotNull() & F.col("start_date").isNotNull())
-    events = events.select("customer_id", "start_date", "plan_id", day.cast("string").alias("part"))
-    latest = latest_per_key(events, ["part", "customer_id"], ["start_date", "plan_id"], [])
-    _replace_parts(latest, posixpath.join(state_dir, "plan_events"))
+    latest = latest_per_key(events, "customer_id", ["start_date", "plan_id"], [])
+    latest.write.mode("append").parquet(posixpath.join(state_dir, "plan_events"))
     _mark_applied(spark, state_dir, counts)
 
 
@@ -223,7 +222,7 @@ def current_plan_upsert(
     for i in range(0, len(pending), step):
         apply_plan_days(spark, state_dir, subs, pending[i : i + step])
     events = _read_or_empty(spark, posixpath.join(state_dir, "plan_events"), EVENTS)
-    current = latest_per_key(events.drop("part"), ["customer_id"], ["start_date", "plan_id"], [])
+    current = latest_per_key(events, "customer_id", ["start_date", "plan_id"], [])
     plans = read_table(spark, base_dir, "plans").select("plan_id", "plan_name")
     named = join_dimension(current, plans, "plan_id", "left")
     return named.select("customer_id", "plan_id", "plan_name", "start_date")
