@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.checkpoints import checkpointed
+from tallyframe.llm.places import cut, pieces, replaced, running
 from tallyframe.llm.words import BREAKS, bound
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,15 +31,15 @@ PATTERNS = {
 }
 #: Text that must occur for a pattern to match.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Stands for every character of a seed while other tokens are sought; Unicode keeps it out of texts.
-SEED = "\ufdd0"
+#: Stand for every character of a seed, by its kind, while other tokens are sought; Unicode keeps them out of texts.
+SEEDS = "\ufdd0\ufdd1\ufdd2\ufdd3"
 _INSIDE = r"[\p{L}\p{M}0-9@._%+#/-]"
 # A number without letters, to the end of its word.
 _NUMBER = r"[+(]{0,2}+[0-9]++(?:[()./-]{1,2}+[0-9]++)*+\)?+(?![()._%+#/-]*+[\p{L}\p{M}0-9@])"
 #: Seeds; groups of hexadecimal digits between colons; numbers, also in groups with a blank between; other words with a
 #: digit or an @ sign; and the end of the text. Each starts where a run of its characters does, so that a long run is read once.
 TOKEN = (
-    rf"{SEED}++|(?<!{_INSIDE})(?:[0-9A-Fa-f]{{1,4}}+(?:::?+[0-9A-Fa-f]{{1,4}}+){{2,}}+(?!{_INSIDE})"
+    rf"[{SEEDS}]++|(?<!{_INSIDE})(?:[0-9A-Fa-f]{{1,4}}+(?:::?+[0-9A-Fa-f]{{1,4}}+){{2,}}+(?!{_INSIDE})"
     rf"|{_NUMBER}(?:\x20{_NUMBER})*+|[\p{{L}}\p{{M}}._%+#/-]*+[0-9@]{_INSIDE}*+)|\z"
 )
 #: What may stand between a token and the words beside it.
@@ -78,16 +79,15 @@ def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, left to right: ``start`` and ``end`` in characters, ``found``, and the text ``gap`` before."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
 
-    def step(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + F.length(x["gap"])
-        end = start + F.length(x["found"])
-        match = F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found"), x["gap"].alias("gap"))
-        return F.struct(end.alias("at"), F.concat(so_far["all"], F.array(match)).alias("all"))
+    def placed(pairs: Column) -> Column:
+        before = running(F.transform(pairs, lambda x: F.length(x["gap"]) + F.length(x["found"])), lambda total, x: total + x)
+        start = lambda x, at: at + F.length(x["gap"])
+        return F.zip_with(pairs, before, lambda x, at: F.struct(
+            start(x, at).alias("start"), (start(x, at) + F.length(x["found"])).alias("end"), x["found"].alias("found"), x["gap"].alias("gap")
+        ))
 
-    none = F.array().cast("array<struct<start: int, end: int, found: string, gap: string>>")
     pairs = F.zip_with(between, found, lambda gap, x: F.struct(gap.alias("gap"), x.alias("found")))
-    pairs = F.filter(pairs, lambda x: x["found"].isNotNull())  # the text after the last match has none
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("all")), step, lambda x: x["all"])
+    return bound(F.filter(pairs, lambda x: x["found"].isNotNull()), placed)  # the text after the last match has none
 
 
 def known_spans(text: Column) -> Column:
@@ -107,10 +107,14 @@ def _tokens(text: Column, spans: Column) -> Column:
 
     A known span is one token, blanks included. Tokens without a pattern are left out.
     """
-    hidden = F.aggregate(spans, F.translate(text, BREAKS + SEED, " " * len(BREAKS + SEED)), lambda t, s: F.overlay(t, F.repeat(F.lit(SEED), s["end"] - s["start"]), s["start"] + 1))
-
-    def described(m: Column, after: Column) -> Column:
-        seed = F.startswith(m["found"], F.lit(SEED))
+    order, marks = F.array(*map(F.lit, KINDS)), F.array(*map(F.lit, SEEDS))
+    by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).cast("int").alias("kind"), s["end"].alias("end"))))
+    plain = F.translate(text, BREAKS + SEEDS, " " * len(BREAKS + SEEDS))
+    hidden = replaced(plain, by_place, lambda s, at: F.repeat(F.element_at(marks, s["kind"]), s["end"] - F.greatest(at, s["start"])))
+
+    def described(m: Column, after: Column, parts: Column) -> Column:
+        kind = F.get(order, F.array_position(marks, F.left(m["found"], F.lit(1))).cast("int") - 1)
+        seed = kind.isNotNull()
         whole = F.rtrim(m["found"], F.lit("._%+#/-()"))
         token = F.ltrim(whole, F.lit("._%#/-"))
         start = F.when(seed, m["start"]).otherwise(m["start"] + F.length(whole) - F.length(token))
@@ -119,14 +123,15 @@ def _tokens(text: Column, spans: Column) -> Column:
         right = F.lower(F.rtrim(F.substring_index(F.ltrim(after["gap"], F.lit(AROUND)), " ", 1), F.lit(AROUND)))
         before, after_it = F.when(left != "", F.concat(left, F.lit(" _"))), F.when(right != "", F.concat(F.lit("_ "), right))
         alone = end - start >= LONG
-        kind = F.get(F.filter(spans, lambda s: (s["start"] <= m["start"]) & (s["end"] > m["start"])), F.lit(0))["kind"]
         return F.struct(
-            start.alias("start"), end.alias("end"), F.when(seed, F.substring(text, m["start"] + 1, m["end"] - m["start"])).otherwise(token).alias("token"),
-            F.array_compact(F.array(F.when(alone, before), F.when(alone, after_it), F.concat(before, after_it))).alias("patterns"), F.when(seed, kind).alias("seed"),
+            start.alias("start"), end.alias("end"), F.when(seed, cut(parts, m["start"], m["end"])).otherwise(token).alias("token"),
+            F.array_compact(F.array(F.when(alone, before), F.when(alone, after_it), F.concat(before, after_it))).alias("patterns"), kind.alias("seed"),
         )
 
     # The match at the end of the text only holds what follows the last token.
-    tokens = bound(matches(hidden, TOKEN), lambda all: F.zip_with(all, F.slice(all, 2, F.size(all)), described))
+    tokens = bound(matches(hidden, TOKEN), lambda all: bound(F.when(F.size(spans) > 0, pieces(text)), lambda parts: F.zip_with(
+        all, F.slice(all, 2, F.size(all)), lambda m, after: described(m, after, parts)
+    )))
     return F.filter(tokens, lambda t: (F.size(t["patterns"]) > 0) & (t["end"] > t["start"]))
 
 
@@ -149,6 +154,7 @@ def confident_patterns(tokens: DataFrame, turns: int = TURNS, confidence: float
             )
     return patterns.where(F.col("worth") >= confidence)
 
+
 def find_private_data(docs: DataFrame, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of ``docs`` with ``known_spans`` and ``private_spans``.
 
@@ -180,13 +186,8 @@ def find_private_data(docs: DataFrame, text: str = "text", keep: Sequence[str] =
 
 def redacted(text: Column, spans: Column) -> Column:
     """A text with each span replaced by its kind in square brackets; of overlapping spans the first counts."""
-    by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
-
-    def step(so_far: Column, s: Column) -> Column:
-        kept = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        more = F.struct((-s["end"]).alias("at"), F.concat(so_far["text"], kept, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("text"))
-        return F.when(s["start"] >= so_far["at"], more).otherwise(F.struct(F.greatest(so_far["at"], -s["end"]).alias("at"), so_far["text"].alias("text")))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    done = F.aggregate(by_place, start, step, lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    by_place = F.transform(
+        F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind")))),
+        lambda s: F.struct(s["start"].alias("start"), (-s["back"]).alias("end"), s["kind"].alias("kind")),
+    )
+    return replaced(text, by_place, lambda s, at: F.when(s["start"] >= at, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
