@@ -4,8 +4,9 @@ Input ``customer_transactions`` holds one row per transaction with an
 unsigned amount.  A row is a deposit when its type is ``deposit`` in any
 letter case; every other row, a NULL type included, is a debit.  One
 corporate account may hold a large share of all rows, so every per-customer
-computation first reduces rows to (customer, day) or (customer, month) with
-an aggregate that combines inside each task before any shuffle.
+computation first reduces rows to (customer, day) or (customer, month). Sums by
+month combine inside each task before any shuffle; where few rows share a sum, they
+are dealt by its whole key instead, to tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tallyframe.functions.ledger import is_deposit, normalized_type, signed_amou
 from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.balances import activity_cohort, mean_of_groups, period_closing_balance, period_growth
 from tallyframe.operators.intervals import merge_spells, months_covered
+from tallyframe.operators.parts import task_count
 from tallyframe.operators.shares import duration_histogram
 from tallyframe.operators.percentiles import rank_percentiles
 from tallyframe.sources.tables import read_table
@@ -167,22 +169,23 @@ def closing_balance_history(txns: DataFrame) -> DataFrame:
     A row counts from the UTC day on which it was recorded. It changes the balance of its own
     month and of every later month in which the customer has transactions, so the sums by (month, day recorded)
     are handed on to those months only. A balance is known once a row of its own month is; versions that
-    change nothing are merged.
+    change nothing are merged. Sums of one month and day recorded stay separate rows: the running total
+    counts all rows of a day at once, so all but the first of them change nothing.
     """
-    cells = _dated(txns).groupBy("customer_id", F.last_day("txn_date").alias("_m"), utc_date("recorded_at").alias("known_from"))
-    cells = cells.agg(F.sum(signed_amount()).alias("_net"))
+    parts = task_count(txns)
+    cell = ["customer_id", "_m", "known_from"]
+    rows = _dated(txns).select("customer_id", F.last_day("txn_date").alias("_m"), utc_date("recorded_at").alias("known_from"), signed_amount().alias("_net"))
+    # Few rows share a cell, so they are summed where they meet; a large account's rows are dealt by cell first.
+    cells = rows.repartition(parts, *cell).groupBy(*cell).agg(F.sum("_net").alias("_net")).repartition(parts, "customer_id")
     own = F.collect_set("_m").over(Window.partitionBy("customer_id"))
-    spread = cells.withColumn("_months", own).select(
+    changes = cells.withColumn("_months", own).select(
         "customer_id", "known_from", "_net", "_m", F.explode(F.filter("_months", lambda m: m >= F.col("_m"))).alias("end_of_month")
     )
-    changes = spread.groupBy("customer_id", "end_of_month", "known_from").agg(
-        F.sum("_net").alias("_net"), F.max(F.col("_m") == F.col("end_of_month")).alias("_own")
-    )
     in_time = Window.partitionBy("customer_id", "end_of_month").orderBy("known_from")
     known = changes.select(
         "customer_id", "end_of_month", "known_from",
         F.sum("_net").over(in_time).cast("bigint").alias("closing_balance"),
-        F.max("_own").over(in_time).alias("_known"),
+        F.max(F.col("_m") == F.col("end_of_month")).over(in_time).alias("_known"),
     ).where("_known")
     before = F.lag("closing_balance").over(in_time)
     versions = known.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != F.col("closing_balance")))

@@ -10,7 +10,9 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyframe.operators import parts
 from tallyframe.plans import ledger
 from tallyframe.plans.sql import reference_sql
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS
@@ -69,3 +71,15 @@ def test_balances_combine_inside_tasks_before_the_shuffle(spark, skewed_dir):
     first_exchange = plan.rindex("Exchange hashpartitioning")
     assert "HashAggregate" in plan[first_exchange:]
     assert "partial_sum" in plan[first_exchange:]
+
+
+def _tasks_with_rows(df):
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
+def test_balance_history_is_dealt_to_more_tasks_as_the_ledger_grows(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(parts, "TASK_ROWS", 100)
+    df = ledger.run_closing_balance_history(spark, skewed_dir)
+    assert _tasks_with_rows(df) > 20
+    res = duck_for(skewed_dir).execute(reference_sql("closing_balance_history"))
+    assert_same_rows(spark_rows(df), res.fetchall(), "closing_balance_history")
