@@ -11,7 +11,7 @@ from tallyframe.functions.exact import exact_ratio
 
 
 def period_closing_balance(
-    df: DataFrame, key: str, period: Column, amount: Column, period_name: str
+    df: DataFrame, key: str, period: Column, amount: Column, period_name: str, parts: int | None = None
 ) -> DataFrame:
     """Closing balance of each ``key`` at the end of every period it has rows in.
 
@@ -21,10 +21,17 @@ def period_closing_balance(
     and the running total then runs over those period rows only.  The running
     total at a period's end equals the running total over the raw rows up to
     that day, because every row of the period is at or before its end.
+
+    Where periods are so short that hardly any rows of a task share one, summing
+    inside the task only fills its memory.  ``parts`` then deals the rows by (key, period)
+    to that many tasks, and the sums by key to as many again.
     """
-    net = df.groupBy(F.col(key), period.alias(period_name)).agg(
-        F.sum(amount).cast("bigint").alias("net")
-    )
+    rows = df.select(F.col(key), period.alias(period_name), amount.alias("net"))
+    if parts:
+        rows = rows.repartition(parts, key, period_name)
+    net = rows.groupBy(key, period_name).agg(F.sum("net").cast("bigint").alias("net"))
+    if parts:
+        net = net.repartition(parts, key)
     w = (
         Window.partitionBy(key)
         .orderBy(period_name)

@@ -80,7 +80,7 @@ def monthly_closing_balances(txns: DataFrame) -> DataFrame:
 
 def daily_closing_balances(txns: DataFrame) -> DataFrame:
     """Running signed balance at the end of every day on which a customer transacted."""
-    bal = period_closing_balance(_dated(txns), "customer_id", F.col("txn_date"), signed_amount(), "txn_date")
+    bal = period_closing_balance(_dated(txns), "customer_id", F.col("txn_date"), signed_amount(), "txn_date", task_count(txns))
     return bal.select("customer_id", "txn_date", "closing_balance")
 
 

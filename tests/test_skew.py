@@ -83,3 +83,12 @@ def test_balance_history_is_dealt_to_more_tasks_as_the_ledger_grows(spark, skewe
     assert _tasks_with_rows(df) > 20
     res = duck_for(skewed_dir).execute(reference_sql("closing_balance_history"))
     assert_same_rows(spark_rows(df), res.fetchall(), "closing_balance_history")
+
+
+@pytest.mark.parametrize("name", ["daily_closing_balances", "monthly_average_balances"])
+def test_daily_balances_are_dealt_to_more_tasks_as_the_ledger_grows(spark, skewed_dir, monkeypatch, name):
+    monkeypatch.setattr(parts, "TASK_ROWS", 100)
+    df = getattr(ledger, f"run_{name}")(spark, skewed_dir)
+    assert _tasks_with_rows(df) > 20
+    res = duck_for(skewed_dir).execute(reference_sql(name))
+    assert_same_rows(spark_rows(df), res.fetchall(), name)
