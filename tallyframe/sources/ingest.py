@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.ledger import KNOWN_TYPES, normalized_type
 from tallyframe.operators.dims import join_dimension
 from tallyframe.operators.intervals import OPEN_END
+from tallyframe.operators.parts import task_count
 from tallyframe.sources.tables import output_root, read_table, write_table
 
 
@@ -27,18 +28,23 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each row once. Few rows are delivered twice, so tasks do not look for copies before equal rows have met."""
+    return rows.repartition(task_count(rows), *rows.columns).distinct()
+
+
 def _store(spark: SparkSession, checked: DataFrame, valid_cols: list[str], out_dir: str) -> DataFrame:
     valid = checked.where(F.col("reason").isNull()).select(*valid_cols)
     quarantine = checked.where(F.col("reason").isNotNull())
     valid_path = posixpath.join(out_dir, "valid")
     write_table(valid, valid_path)
-    write_table(quarantine, posixpath.join(out_dir, "quarantine"))
+    write_table(quarantine.hint("rebalance"), posixpath.join(out_dir, "quarantine"))
     return spark.read.parquet(valid_path)
 
 
 def subscriptions_checked(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Distinct subscription rows with ``plan_name`` and a ``reason`` (NULL when valid)."""
-    rows = subs.select("customer_id", "plan_id", "start_date", "recorded_at").distinct()
+    rows = _distinct(subs.select("customer_id", "plan_id", "start_date", "recorded_at"))
     named = join_dimension(rows, plans.select("plan_id", "plan_name"), "plan_id", "left")
     reason = _first_reason(
         [
@@ -53,7 +59,7 @@ def subscriptions_checked(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
 def transactions_checked(txns: DataFrame) -> DataFrame:
     """Distinct ledger rows with the type in lower case and a ``reason`` (NULL when valid)."""
-    rows = txns.select("customer_id", "txn_date", "txn_type", "txn_amount", "recorded_at").distinct()
+    rows = _distinct(txns.select("customer_id", "txn_date", "txn_type", "txn_amount", "recorded_at"))
     reason = _first_reason(
         [
             (F.col("txn_date").isNull(), "missing date"),
@@ -69,7 +75,7 @@ def transactions_checked(txns: DataFrame) -> DataFrame:
 
 def node_stays_checked(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """Distinct stays with ``region_name``, ``is_open`` and a ``reason`` (NULL when valid)."""
-    rows = nodes.select("customer_id", "region_id", "node_id", "start_date", "end_date").distinct()
+    rows = _distinct(nodes.select("customer_id", "region_id", "node_id", "start_date", "end_date"))
     named = join_dimension(rows, regions, "region_id", "left")
     reason = _first_reason(
         [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import parts
 from tallyframe.plans import ledger
 from tallyframe.plans.sql import reference_sql
+from tallyframe.sources import ingest
 from tallyframe.sources.schemas import CUSTOMER_TRANSACTIONS
 
 from .compare import assert_same_rows, spark_rows
@@ -92,3 +93,11 @@ def test_daily_balances_are_dealt_to_more_tasks_as_the_ledger_grows(spark, skewe
     assert _tasks_with_rows(df) > 20
     res = duck_for(skewed_dir).execute(reference_sql(name))
     assert_same_rows(spark_rows(df), res.fetchall(), name)
+
+
+def test_double_deliveries_are_dealt_to_more_tasks_as_the_ledger_grows(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(parts, "TASK_ROWS", 100)
+    rows = spark.read.parquet(os.path.join(skewed_dir, "customer_transactions.parquet"))
+    checked = ingest.transactions_checked(rows)
+    assert _tasks_with_rows(checked) > 20
+    assert checked.count() == len(set(rows.collect())) < rows.count()
