@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,72 +18,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyframe.llm.batches import binary_array, text_blocks
+from tallyframe.llm.batches import binary_array, ragged, text_blocks, text_bytes
 from tallyframe.llm.checkpoints import checkpointed
 
 #: Tokens in a window.
 CAPACITY = 4096
 #: Pieces that are packed together in one task. All groups are filled alike, so each leaves only a few windows part empty.
 GROUP = 1 << 17
-#: Words whose tokens a worker remembers at once, and half the runs of letters and marks.
-KNOWN_WORDS = 1 << 19
+#: Runs and words whose tokens a worker remembers at once.
+KNOWN_RUNS = 1 << 20
+#: Symbols that the vocabulary always parts from letters.
+MARKS = b"!#$%&*+,-./:;=?"
+BLANK, LETTER, MARK, OTHER = range(4)
+#: What each byte of a text is.
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[list(b" \t\n\v\f\r")] = BLANK
+KINDS[list(range(ord("a"), ord("z") + 1)) + list(range(ord("A"), ord("Z") + 1))] = LETTER
+KINDS[list(MARKS)] = MARK
 
 
 class WordEncoder:
-    """Token ids of texts under a vocabulary that never reaches across blanks, remembered by word.
+    """Token ids of texts under a vocabulary that never reaches across blanks, remembered by run.
 
     The vocabulary ignores the case of letters, always parts letters from the symbols in ``MARKS``, and
-    names the tokens that end a run of either with ``</w>``. Most words are letters with marks
-    behind them, so their runs are encoded once, many in one call, and told apart by those tokens.
+    names the tokens that end a run of either with ``</w>``. Words of A-Z and marks are therefore cut into
+    runs of either, other words stay whole. The different runs of a block are looked up once each, new
+    ones are encoded many in one call and told apart by those tokens.
     """
 
-    MARKS = "!#$%&*+,-./:;=?"
-
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         vocabulary = self.library.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[bytes, bytes] = {b"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        split = [(text or "").split() for text in texts]
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        if len(self.runs) > 2 * KNOWN_WORDS:
-            self.runs = {b"": b""}
-        self._learn(set().union(*split).difference(self.words))
-        made = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        for i, text in enumerate(texts):
-            # str.split also cuts at these four separators, which the vocabulary takes for symbols.
-            if text and any(c in text for c in "\x1c\x1d\x1e\x1f"):
-                made[i] = np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return made
-
-    def _learn(self, words: set[str]) -> None:
-        plain, other = [], []
-        for word in words:
-            letters = word.rstrip(self.MARKS)
-            if letters.isalpha() or not letters:
-                # Only A-Z change here: bytes have no other letters.
-                plain.append((word, letters.encode().lower(), word[len(letters) :].encode()))
-            else:
-                other.append(word)
-        new = list({letters for _, letters, _ in plain}.union(marks for _, _, marks in plain).difference(self.runs))
-        lines = [b" ".join(new[i : i + 100]).decode() for i in range(0, len(new), 100)]
-        ids = np.array([i for line in self.library.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], "<u4")
+        self.runs: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row and the n + 1 offsets between them; NULL counts as empty."""
+        raw, bounds = text_bytes(texts)
+        places, found = _runs(raw, bounds)
+        found = found.dictionary_encode()
+        names = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.runs) > KNOWN_RUNS:
+            self.runs.clear()
+        known = list(map(self.runs.get, names))
+        new = [i for i, ids in enumerate(known) if ids is None]
+        self._learn([names[i] for i in new])
+        for i in new:
+            known[i] = self.runs[names[i]]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        run = found.indices.to_numpy()
+        ids = np.frombuffer(b"".join(known), "<u4")[ragged((np.cumsum(sizes) - sizes)[run], sizes[run])]
+        return ids, np.append(0, np.cumsum(sizes[run]))[np.searchsorted(places, bounds)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        plain = [run for run in new if run.isalpha() or not run.strip(MARKS) or run.decode().isalpha()]
+        ids = self._ids([b" ".join(plain[i : i + 100]) for i in range(0, len(plain), 100)])[0]
         ends = np.flatnonzero(self.closes[ids]) + 1
-        if len(ends) == len(new):
-            self.runs.update(_cut(new, ids, ends))
-            self.words.update((word, self.runs[letters] + self.runs[marks]) for word, letters, marks in plain)
-        else:  # letters that only one of Python and the library knows
-            other = list(words)
-        if other:
-            found = self.library.encode(other, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(other))
-            self.words.update(_cut(other, np.array(found.ids, "<u4"), np.cumsum(counts)))
+        if len(ends) == len(plain):
+            self.runs.update(_cut(plain, ids, ends))
+        # Besides words of both, letters that only one of Python and the library knows.
+        other = [word for word in new if word not in self.runs]
+        self.runs.update(_cut(other, *self._ids(other)))
+
+    def _ids(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all lines in a row, and where each line's end."""
+        made = [line.ids for line in self.library.encode_batch_fast([line.decode() for line in lines], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(made), "<u4"), np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
+
+
+def _runs(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Places and bytes, A-Z in lower case, of the runs in texts that lie in a row between ``bounds``."""
+    kind = KINDS[raw]
+    filled = kind != BLANK
+    begins = np.zeros(len(raw) + 1, bool)
+    begins[bounds] = True
+    begins = begins[:-1]
+    words = np.flatnonzero(filled & (begins | ~np.append(False, filled[:-1])[: len(raw)]))
+    if len(words):
+        mixed = np.maximum.reduceat(kind, words) == OTHER
+        kind[words[0] :][np.repeat(mixed, np.diff(np.append(words, len(raw))))] = OTHER
+    starts = begins | np.append(True, kind[1:] != kind[:-1])[: len(raw)]
+    starts[words] = True
+    starts &= filled
+    lowered = raw | ((kind == LETTER).astype(np.uint8) << 5)
+    return np.flatnonzero(starts), binary_array(lowered[filled], np.append(np.flatnonzero(starts[filled]), filled.sum()))
 
 
 def _cut(names: list, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
@@ -109,16 +129,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, end: int, capacity: int = CAP
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _word_encoder(tokenizer)
-        last = np.array([end], "<u4").tobytes()
         for batch in batches:
             for block in text_blocks(batch, 1):
-                ids = [made + last for made in encoder.encode(block.column(1).to_pylist())]
-                sizes = np.array([len(made) // 4 for made in ids])
+                ids, bounds = encoder.encode(block.column(1))
+                ids = np.insert(ids, bounds[1:], end)
+                sizes = np.diff(bounds) + 1
                 pieces = -(-sizes // capacity)
-                row = np.repeat(np.arange(len(ids)), pieces)
+                row = np.repeat(np.arange(len(sizes)), pieces)
                 piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(sizes[row] - piece * capacity, capacity)
-                tokens = binary_array(np.frombuffer(b"".join(ids), np.uint8), 4 * np.append(0, np.cumsum(length)))
+                tokens = binary_array(ids.view(np.uint8), 4 * np.append(0, np.cumsum(length)))
                 yield pa.RecordBatch.from_arrays(
                     [block.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity), pa.array(length), tokens], names=names
                 )

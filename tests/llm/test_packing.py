@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallyframe.llm import packing
@@ -37,6 +38,24 @@ def test_pieces_hold_the_tokens_of_the_library(spark):
         assert [r.length for r in rows] == [len(r.tokens) // 4 for r in rows] and max(r.length for r in rows) <= 100
 
 
+def test_a_run_is_encoded_once_in_any_case_and_between_any_marks(monkeypatch):
+    encoder, learned = packing.WordEncoder(PATH), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learned.extend(new), learn(new)))
+    first, _ = encoder.encode(pa.array(["Well, all's well... and"]))
+    assert sorted(learned) == [b",", b"...", b"all's", b"and", b"well"]
+    learned.clear()
+    ids, bounds = encoder.encode(pa.array(["WELL,well...AND", None, " and"]))
+    assert not learned and bounds.tolist() == [0, 5, 5, 6]
+    assert ids.tolist() == encoder.library.encode("WELL,well...AND and", add_special_tokens=False).ids and len(first) > 5
+
+
+def test_letters_that_turn_into_symbols_stay_with_the_marks_behind_them():
+    encoder = packing.WordEncoder(PATH)
+    for text in ("İ", "İ;;", "İ", "é", "é;;", "=\u0338", "x=\u0338"):
+        assert encoder.encode(pa.array([text]))[0].tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+
+
 def check_windows(places, capacity):
     """No window has a gap, an overlap or more than its capacity."""
     windows = defaultdict(list)
