@@ -19,8 +19,8 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     model = languages.fit_languages(docs)
     if not model.names:  # no labelled text to learn from, so no text can be named
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    rows = docs.select(F.struct(*docs.columns).alias("__columns"), docs["text"].alias("__text"))
-    return languages.identify_languages(rows, model, text="__text").where("lang_pred <> 'und'").select("__columns.*")
+    rows = docs.select(F.struct(*docs.columns).alias("__columns"))
+    return languages.identify_languages(rows, model, text="__columns.text").where("lang_pred <> 'und'").select("__columns.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text handled at once; a longer single text forms a block of its own.
@@ -42,20 +43,19 @@ def add_from_text(
 ) -> DataFrame:
     """``df`` with columns that ``make`` computes from the text column, block by block.
 
-    A column of ``df`` whose name is among the new ones is replaced.
+    Python gets the text alone; the other columns stay in Spark, so that wide rows take no
+    more memory there. A column of ``df`` whose name is among the new ones is replaced.
     """
-    kept = [c for c in df.columns if c not in new]
-    source = df.select(*[df[c] for c in kept], df[text].alias("__text__"))
-    schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(c, t) for c, t in new.items()])
-    names = [*kept, *new]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # an empty partition has none
-            for block in text_blocks(batch, len(kept)):
-                made = make(block.column(len(kept)))
-                yield pa.RecordBatch.from_arrays([*block.columns[:-1], *made], names=names)
-
-    return source.mapInArrow(run, schema)
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for block in text_blocks(pa.RecordBatch.from_arrays([column], ["text"]), 0):
+                yield pa.StructArray.from_arrays(make(block.column(0)), names=list(new))
+
+    made = F.arrow_udf(run, T.StructType([T.StructField(c, t) for c, t in new.items()]))
+    # Spark may repeat a deterministic function for a filter on its result.
+    rows = df.select(*[df[c] for c in df.columns if c not in new], made.asNondeterministic()(df[text]).alias("__made__"))
+    return rows.select(*[rows[c] for c in rows.columns[:-1]], "__made__.*")
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -42,3 +42,11 @@ def test_language_stage_leaves_all_columns_alone(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(tuple(r) for r in kept.collect()) == [r for r in rows if r[1] and r[1] != "123"]
+
+
+def test_only_the_text_is_sent_to_python(spark):
+    # Arrow has no form for this kind of interval, so a row that left Spark whole would fail.
+    docs = spark.range(3).selectExpr("id", "if(id = 1, '12', concat('text ', id)) as text", "'en' as lang", "make_interval(0, 1) as kept_for")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert {tuple(r) for r in kept.selectExpr("id", "text", "string(kept_for)").collect()} == {(0, "text 0", "1 months"), (2, "text 2", "1 months")}
